@@ -36,6 +36,7 @@ from incumbency.plans.awards import awards_from_dir
 from incumbency.plans.candidates import in_scope, predecessors
 from incumbency.plans.linkage import follow_on
 from incumbency.plans.protests import feed_start, protest_table
+from incumbency.session import materialize
 from incumbency.sources.tables import read_protest_cases
 
 KEY = ["award_key", "as_of"]
@@ -76,6 +77,17 @@ def probe_context(probes: DataFrame, awards: DataFrame, years: int = 3) -> DataF
             .withColumn("since", years_before(F.col("as_of"), years)))
 
 
+def stored_context(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT):
+    """The award table and the probe context, each written once to the checkpoint folder.
+
+    Every feature family joins both many times; reading them back as stored tables keeps
+    each plan short and lets a lost executor resume from the stored copy.
+    """
+    awards = materialize(awards_from_dir(spark, data_dir))
+    pc = materialize(probe_context(probe_rows(awards, cfg), awards, cfg.history_years))
+    return awards, pc
+
+
 # ---------------------------------------------------------------------- contract features
 
 def set_aside_group(c) -> F.Column:
@@ -153,28 +165,40 @@ def history_columns(pc: DataFrame, awards: DataFrame, years: int = 3) -> DataFra
     own = _own_in_window(base)
     base = base.withColumn("own_in", own)
 
+    # Every window family reads the same narrow probe table and returns only its key and
+    # outputs; the families are then joined on the probe key. Chaining them instead would
+    # make each step re-read all earlier steps, and the plan would grow geometrically.
+    def part(df: DataFrame, cols: list[str]) -> DataFrame:
+        return df.select(*KEY, *cols)
+
     # vendor: awards and dollars, minus the probe's own award
     f = facts.select("vendor_id", "base_date", F.col("ob").alias("v_ob"), F.col("one").alias("v_n"))
-    h = trailing_sums(f, base, ["vendor_id"], "base_date", ["v_ob", "v_n"], "as_of", "since")
+    parts = [part(trailing_sums(f, base, ["vendor_id"], "base_date", ["v_ob", "v_n"], "as_of",
+                                "since"), ["v_ob", "v_n"])]
     # vendor at this office
     f = facts.select("vendor_id", "office_code", "base_date", F.col("ob").alias("vo_ob"),
                      F.col("one").alias("vo_n"))
-    h = trailing_sums(f, h, ["vendor_id", "office_code"], "base_date", ["vo_ob", "vo_n"],
-                      "as_of", "since")
+    parts.append(part(trailing_sums(f, base, ["vendor_id", "office_code"], "base_date",
+                                    ["vo_ob", "vo_n"], "as_of", "since"), ["vo_ob", "vo_n"]))
     # distinct offices of the vendor
-    h = trailing_distinct(facts, h, ["vendor_id"], "office_code", "base_date", "as_of", years,
-                          "v_offices")
+    parts.append(part(trailing_distinct(facts, base, ["vendor_id"], "office_code", "base_date",
+                                        "as_of", years, "v_offices"), ["v_offices"]))
     # office: awards and dollars, own award included
     f = facts.select("office_code", "base_date", F.col("ob").alias("o_ob"), F.col("one").alias("o_n"))
-    h = trailing_sums(f, h, ["office_code"], "base_date", ["o_ob", "o_n"], "as_of", "since")
+    parts.append(part(trailing_sums(f, base, ["office_code"], "base_date", ["o_ob", "o_n"],
+                                    "as_of", "since"), ["o_ob", "o_n"]))
     # distinct vendors at the office in the probe's sector
-    h = trailing_distinct(facts, h, ["office_code", "naics2"], "vendor_id", "base_date", "as_of",
-                          years, "office_sector_vendors_3y")
+    parts.append(part(trailing_distinct(facts, base, ["office_code", "naics2"], "vendor_id",
+                                        "base_date", "as_of", years, "office_sector_vendors_3y"),
+                      ["office_sector_vendors_3y"]))
     # market: per-vendor squared shares and vendor count in the industry
-    h = trailing_sum_of_squares(facts, h, ["naics"], "vendor_id", "base_date", "ob", "as_of",
-                                years, "m_sq", "m_sum")
-    h = trailing_distinct(facts, h, ["naics"], "vendor_id", "base_date", "as_of", years,
-                          "naics_vendors_3y")
+    parts.append(part(trailing_sum_of_squares(facts, base, ["naics"], "vendor_id", "base_date", "ob",
+                                              "as_of", years, "m_sq", "m_sum"), ["m_sq", "m_sum"]))
+    parts.append(part(trailing_distinct(facts, base, ["naics"], "vendor_id", "base_date", "as_of",
+                                        years, "naics_vendors_3y"), ["naics_vendors_3y"]))
+    h = base.select(*KEY, "office_code", "own_in", "own_ob")
+    for p in parts:
+        h = h.join(p, KEY)
 
     own_ob = F.when(F.col("own_in"), F.col("own_ob")).otherwise(F.lit(0).cast(MONEY))
     own_n = F.col("own_in").cast("bigint")
@@ -211,8 +235,8 @@ MARKET = ["naics_hhi_3y", "naics_vendors_3y"]
 
 
 def _history(spark, data_dir) -> DataFrame:
-    awards = awards_from_dir(spark, data_dir)
-    return history_columns(probe_context(probe_rows(awards), awards), awards)
+    awards, pc = stored_context(spark, data_dir)
+    return history_columns(pc, awards)
 
 
 def incumbent_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,11 +271,13 @@ def outcome_events(labels: DataFrame, awards: DataFrame) -> DataFrame:
 def prior_outcome_columns(pc: DataFrame, events: DataFrame) -> DataFrame:
     """Counts of earlier re-competitions and vendor changes known strictly before as_of."""
     base = pc.select(*KEY, "office_code", "sub_agency_code", "vendor_id")
-    out = base
+    out = base.select(*KEY)
     for key, pre in [("office_code", "o"), ("sub_agency_code", "s"), ("vendor_id", "v")]:
         ev = events.select(key, "known_at", F.col("n").alias(f"{pre}_n"),
                            F.col("chg").alias(f"{pre}_chg"))
-        out = trailing_sums(ev, out, [key], "known_at", [f"{pre}_n", f"{pre}_chg"], "as_of", None)
+        cols = [f"{pre}_n", f"{pre}_chg"]
+        got = trailing_sums(ev, base, [key], "known_at", cols, "as_of", None)
+        out = out.join(got.select(*KEY, *cols), KEY)
     return out.select(
         *KEY,
         F.col("o_n").cast("bigint").alias("office_recompetes_prior"),
@@ -269,8 +295,7 @@ PRIOR = ["office_recompetes_prior", "office_changes_prior", "subagency_recompete
 
 def prior_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earlier re-competitions and vendor changes by office, sub-agency and vendor."""
-    awards = awards_from_dir(spark, data_dir)
-    pc = probe_context(probe_rows(awards), awards)
+    awards, pc = stored_context(spark, data_dir)
     return prior_outcome_columns(pc, outcome_events(follow_on(awards), awards))
 
 
@@ -291,7 +316,8 @@ def protest_columns(pc: DataFrame, protests: DataFrame) -> DataFrame:
                      F.col("n").alias("op_n"), F.col("sus").alias("op_sus"))
     out = trailing_sums(f, base, ["office_code"], "decision_date", ["op_n", "op_sus"], "as_of", "since")
     f = dated.select("solicitation_id", "decision_date", F.col("n").alias("cp_n"))
-    out = trailing_sums(f, out, ["solicitation_id"], "decision_date", ["cp_n"], "as_of", "since")
+    sol = trailing_sums(f, base, ["solicitation_id"], "decision_date", ["cp_n"], "as_of", "since")
+    out = out.join(sol.select(*KEY, "cp_n"), KEY)
     u_off = (undated.filter(F.col("office6").isNotNull()).groupBy(F.col("office6").alias("office_code"))
              .agg(F.sum("n").alias("uo_n"), F.sum("sus").alias("uo_sus")))
     u_sol = (undated.filter(F.col("solicitation_id").isNotNull()).groupBy("solicitation_id")
@@ -312,8 +338,7 @@ PROTESTS = ["office_protests_3y", "office_protests_sustained_3y", "contract_prot
 
 def protest_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bid protests at each probe's office and on its solicitation known at as_of."""
-    awards = awards_from_dir(spark, data_dir)
-    pc = probe_context(probe_rows(awards), awards)
+    awards, pc = stored_context(spark, data_dir)
     return protest_columns(pc, protest_table(read_protest_cases(spark, data_dir)))
 
 
@@ -345,8 +370,7 @@ def assemble(pc: DataFrame, awards: DataFrame, protests: DataFrame, labels: Data
 
 
 def feature_table(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> DataFrame:
-    awards = awards_from_dir(spark, data_dir)
-    pc = probe_context(probe_rows(awards, cfg), awards, cfg.history_years)
+    awards, pc = stored_context(spark, data_dir, cfg)
     protests = protest_table(read_protest_cases(spark, data_dir))
     return assemble(pc, awards, protests, follow_on(awards, cfg), cfg)
 
@@ -375,8 +399,7 @@ def with_rule_score(df: DataFrame) -> DataFrame:
 
 def rule_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vulnerability score of each probe from the fixed weighted-vote rule."""
-    awards = awards_from_dir(spark, data_dir)
-    pc = probe_context(probe_rows(awards), awards)
+    awards, pc = stored_context(spark, data_dir)
     con = contract_columns(pc).select(*KEY, "offers", "extent_competed", *CONTRACT_FEATURES)
     prot = protest_columns(pc, protest_table(read_protest_cases(spark, data_dir)))
     return with_rule_score(con.join(prot, KEY)).select(*KEY, "heuristic_score", "heuristic_signals")

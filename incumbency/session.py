@@ -47,8 +47,26 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder; set ``fallback`` only where none is set (tests)."""
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        os.makedirs(fallback, exist_ok=True)
+        if "://" not in fallback:
+            os.makedirs(fallback.removeprefix("file:"), exist_ok=True)
         spark.conf.set("spark.checkpoint.dir", fallback)
         spark.sparkContext.setCheckpointDir(fallback)
         path = fallback
     return path
+
+
+def materialize(df):
+    """Write ``df`` to the session's checkpoint folder and read it back as a leaf.
+
+    Used where one table feeds many self-joins: the optimizer then plans against a short
+    lineage, and a lost executor recomputes from the written copy, not from the raw scan.
+    Where the session names no checkpoint folder (local runs and tests), one is set under
+    the warehouse folder.
+    """
+    spark = df.sparkSession
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        ensure_checkpoint_dir(spark, warehouse.rstrip("/") + "/_checkpoints")
+    elif not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+    return df.checkpoint(eager=True)
