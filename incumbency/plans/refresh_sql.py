@@ -1,0 +1,12 @@
+"""DuckDB statement of what the award upsert and stream ingest return: a full rebuild."""
+
+from incumbency.plans.awards_sql import AWARDS_CTE
+
+AWARD_UPSERT_SQL = "WITH " + AWARDS_CTE + """
+SELECT award_key, piid, office_code, vendor_id, obligated, base_date, end_date, last_modified
+FROM awards
+"""
+
+AWARD_STREAM_INGEST_SQL = "WITH " + AWARDS_CTE + """
+SELECT award_key, vendor_id, obligated, end_date, last_modified FROM awards
+"""
