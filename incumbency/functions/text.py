@@ -45,11 +45,9 @@ def n_specific(c) -> Column:
     return F.size(specific_words(c)).cast("int")
 
 
-def term_tokens(c, stop_words: list[str]) -> Column:
-    """Word tokens of the cleaned text, stop words removed, in text order."""
-    toks = F.regexp_extract_all(clean_text(c), F.lit(TERM_TOKEN_RE), 0)
-    stops = F.array(*[F.lit(w) for w in sorted(set(stop_words))])
-    return F.filter(toks, lambda t: ~F.array_contains(stops, t))
+def word_tokens(c) -> Column:
+    """Word tokens of the cleaned text, in text order."""
+    return F.regexp_extract_all(clean_text(c), F.lit(TERM_TOKEN_RE), 0)
 
 
 def unigrams_and_bigrams(tokens: Column) -> Column:

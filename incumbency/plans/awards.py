@@ -21,6 +21,7 @@ from incumbency.functions.parsing import (
     number,
 )
 from incumbency.operators.latest import latest_per_key
+from incumbency.session import materialize
 from incumbency.operators.topk import top_k
 from incumbency.sources.tables import AWARD_RAW_COLUMNS, read_award_raw_dir
 
@@ -125,6 +126,15 @@ def awards_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_awards(read_award_raw_dir(spark, data_dir))
 
 
+def stored_awards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The award table written once to the checkpoint folder and read back.
+
+    Jobs that use the award table several times (the candidate join reads it on both
+    sides, linkage reads it again for texts) type the raw versions once instead of once
+    per use, and plan against a short lineage."""
+    return materialize(awards_from_dir(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------------- queries
 
 def award_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incumbency.config import DEFAULT, Config
-from incumbency.plans.awards import awards_from_dir
+from incumbency.plans.awards import awards_from_dir, stored_awards
 
 
 
@@ -114,7 +114,7 @@ def pairs(preds: DataFrame, awards: DataFrame, cfg: Config = DEFAULT) -> DataFra
 
 def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later awards of the same office that could have replaced each ended contract."""
-    awards = awards_from_dir(spark, data_dir)
+    awards = stored_awards(spark, data_dir)
     return pairs(predecessors(awards), awards)
 
 
@@ -130,6 +130,6 @@ def blocking_sizes(preds: DataFrame, cands: DataFrame) -> DataFrame:
 
 def blocking_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per office: predecessors, candidate pairs and matched predecessors (matching work)."""
-    awards = awards_from_dir(spark, data_dir)
+    awards = stored_awards(spark, data_dir)
     preds = predecessors(awards)
     return blocking_sizes(preds, pairs(preds, awards))

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from incumbency.config import DEFAULT, Config
-from incumbency.functions.text import n_specific, term_tokens, unigrams_and_bigrams
-from incumbency.plans.awards import awards_from_dir
+from incumbency.functions.text import n_specific, unigrams_and_bigrams, word_tokens
+from incumbency.plans.awards import awards_from_dir, stored_awards
 from incumbency.plans.candidates import pairs, predecessors
+from incumbency.session import materialize
 
 
 def english_stop_words() -> list[str]:
@@ -56,8 +57,12 @@ def tfidf(docs: DataFrame, cfg: Config = DEFAULT, stop_words: list[str] | None =
     weight = (1 + ln tf) * (ln((1 + n) / (1 + df)) + 1), L2-normalised per document."""
     m = cfg.match
     stops = stop_words if stop_words is not None else english_stop_words()
-    toks = docs.select("doc_id", unigrams_and_bigrams(term_tokens(F.col("description"), stops))
-                       .alias("terms"))
+    # stop words go through Spark ML's hash-set filter: long descriptions hold thousands of
+    # tokens, and a per-token scan of the stop list would dominate the job
+    words = docs.select("doc_id", word_tokens(F.col("description")).alias("_words"))
+    kept = StopWordsRemover(inputCol="_words", outputCol="_kept", stopWords=sorted(set(stops)),
+                            caseSensitive=True).transform(words)
+    toks = kept.select("doc_id", unigrams_and_bigrams(F.col("_kept")).alias("terms"))
     tf = (toks.select("doc_id", F.explode("terms").alias("term"))
           .groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("tf")))
     n_docs = docs.agg(F.count(F.lit(1)).alias("n_docs"))
@@ -73,7 +78,7 @@ def tfidf(docs: DataFrame, cfg: Config = DEFAULT, stop_words: list[str] | None =
 
 def description_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Term weights of the descriptions of all awards that appear in a candidate pair."""
-    awards = awards_from_dir(spark, data_dir)
+    awards = stored_awards(spark, data_dir)
     cands = pairs(predecessors(awards), awards)
     return tfidf(pair_documents(cands, awards))
 
@@ -91,7 +96,7 @@ def with_cosine(cands: DataFrame, weights: DataFrame) -> DataFrame:
 
 def pair_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Description cosine of every candidate pair."""
-    awards = awards_from_dir(spark, data_dir)
+    awards = stored_awards(spark, data_dir)
     cands = pairs(predecessors(awards), awards)
     return with_cosine(cands, tfidf(pair_documents(cands, awards))).select(
         "pred_key", "succ_key", "desc_cosine")
@@ -167,7 +172,8 @@ def follow_on(awards: DataFrame, cfg: Config = DEFAULT,
               stop_words: list[str] | None = None) -> DataFrame:
     """The whole linkage stage from the typed award table to one label per predecessor."""
     preds = predecessors(awards, cfg)
-    cands = pairs(preds, awards, cfg)
+    # the candidate pairs feed the documents, the cosine and the scores: write them once
+    cands = materialize(pairs(preds, awards, cfg))
     weights = tfidf(pair_documents(cands, awards), cfg, stop_words)
     scored = match_score(eligible(with_cosine(cands, weights), informative(awards, cfg), cfg))
     return label_outcomes(preds, pick_follow_on(scored, cfg), cfg)
@@ -175,7 +181,7 @@ def follow_on(awards: DataFrame, cfg: Config = DEFAULT,
 
 def follow_on_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each predecessor's most plausible follow-on, labelled retained, changed or none."""
-    return follow_on(awards_from_dir(spark, data_dir))
+    return follow_on(stored_awards(spark, data_dir))
 
 
 def summary(labels: DataFrame) -> DataFrame:
@@ -224,5 +230,5 @@ def sample_for_audit(labels: DataFrame, awards: DataFrame, n_per_outcome: int =
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stratified, reproducible sample of labelled pairs per outcome for manual review."""
-    awards = awards_from_dir(spark, data_dir)
+    awards = stored_awards(spark, data_dir)
     return sample_for_audit(follow_on(awards), awards).drop("pred_key")
