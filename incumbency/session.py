@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -56,17 +57,19 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` to the session's checkpoint folder and read it back as a leaf.
+    """Write ``df`` as Parquet under the session's checkpoint folder and read it back.
 
-    Used where one table feeds many self-joins: the optimizer then plans against a short
-    lineage, and a lost executor recomputes from the written copy, not from the raw scan.
-    Where the session names no checkpoint folder (local runs and tests), one is set under
-    the warehouse folder.
+    Used where one table feeds many joins: the optimizer then plans against a short
+    lineage, later reads prune columns and push filters into the stored copy, and a lost
+    executor recomputes from the written files rather than from the raw scan. Where the
+    session names no checkpoint folder (local runs and tests), one is set under the
+    warehouse folder.
     """
     spark = df.sparkSession
-    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        ensure_checkpoint_dir(spark, warehouse.rstrip("/") + "/_checkpoints")
-    elif not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
-    return df.checkpoint(eager=True)
+        root = ensure_checkpoint_dir(spark, warehouse.rstrip("/") + "/_checkpoints")
+    path = f"{root.rstrip('/')}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
