@@ -269,11 +269,11 @@ def award_fiscal_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     return fiscal_slices(awards_from_dir(spark, data_dir))
 
 
-def write_fiscal_slices(awards: DataFrame, out_dir: str, force: bool = False) -> str:
-    """Write the typed awards as one folder per fiscal year; skip written slices unless forced."""
+def write_fiscal_slices(awards: DataFrame, out_dir: str) -> str:
+    """Write the typed awards as one folder per fiscal year; slices already written stay."""
     from incumbency.sources.sinks import write_slices
     return write_slices(awards.withColumn("fiscal_year", fiscal_year("base_date")),
-                        out_dir, "fiscal_year", force=force)
+                        out_dir, "fiscal_year")
 
 
 def missing_slices(raw: DataFrame, first_fy: int, last_fy: int) -> DataFrame:

@@ -324,15 +324,15 @@ class TrainingRun:
         """Write the scoring bundle: boosted model, its calibrator, the logistic model used
         for reasons, the level table, target rates and scaling statistics."""
         self.fit()
-        self.boosted.write().overwrite().save(f"{path}/boosted")
-        self.iso_boosted.write().overwrite().save(f"{path}/isotonic")
-        self.logistic.write().overwrite().save(f"{path}/logistic")
-        self.levels_df.write.mode("overwrite").parquet(f"{path}/levels")
+        self.boosted.write().save(f"{path}/boosted")
+        self.iso_boosted.write().save(f"{path}/isotonic")
+        self.logistic.write().save(f"{path}/logistic")
+        self.levels_df.write.parquet(f"{path}/levels")
         for k, v in self.rates.items():
-            v.write.mode("overwrite").parquet(f"{path}/rates/{k.strip('_')}")
+            v.write.parquet(f"{path}/rates/{k.strip('_')}")
         stats = [(n, float(m), float(s)) for n, (m, s) in self.stats.items()]
         self.spark.createDataFrame(stats, "name string, mean double, sd double") \
-            .write.mode("overwrite").parquet(f"{path}/scaling")
+            .write.parquet(f"{path}/scaling")
         return path
 
 
