@@ -71,6 +71,8 @@ class ModelConfig:
     gbt_max_depth: int = 5
     gbt_min_instances: int = 80
     gbt_subsample: float = 0.8
+    # boosting stops once this many rounds bring no new lowest validation loss
+    gbt_patience: int = 25
     bootstrap_reps: int = 1000
     ece_bins: int = 10
     subgroup_min_rows: int = 100

@@ -226,15 +226,51 @@ def fit_logistic(train: DataFrame, names: list[str], cfg: Config = DEFAULT) -> P
     return Pipeline(stages=[VectorAssembler(inputCols=names, outputCol="x"), lr]).fit(train)
 
 
+def rounds_to_keep(losses: list[float], patience: int) -> int:
+    """Boosting rounds to keep: the round of lowest validation loss, scanning until
+    ``patience`` rounds pass without a new lowest."""
+    best = 0
+    for i, loss in enumerate(losses):
+        if loss < losses[best]:
+            best = i
+        elif i - best >= patience:
+            break
+    return best + 1
+
+
 def fit_boosted(train_and_valid: DataFrame, names: list[str], cfg: Config = DEFAULT) -> PipelineModel:
-    """Gradient-boosted trees on the training years; the validation year (flag ``is_valid``)
-    stops boosting once its loss no longer improves."""
+    """Gradient-boosted trees fitted on the training years with early stopping on the
+    validation year (rows flagged ``is_valid``).
+
+    The ensemble is grown in doubling steps up to ``gbt_max_iter`` rounds until the
+    validation log loss (read from the model after every round) has gone ``gbt_patience``
+    rounds without a new lowest; the fit is then repeated with the rounds up to that lowest.
+    The same seed gives the same first trees, so the refit is the truncated ensemble, and a
+    curve that bottoms out early costs a short fit rather than the full cap."""
     m = cfg.model
-    gbt = GBTClassifier(featuresCol="x", labelCol="changed", maxIter=m.gbt_max_iter,
-                        stepSize=m.gbt_step, maxDepth=m.gbt_max_depth,
-                        minInstancesPerNode=m.gbt_min_instances, subsamplingRate=m.gbt_subsample,
-                        validationIndicatorCol="is_valid", validationTol=1e-4, seed=m.seed)
-    return Pipeline(stages=[VectorAssembler(inputCols=names, outputCol="x"), gbt]).fit(train_and_valid)
+    asm = VectorAssembler(inputCols=names, outputCol="x")
+    train = train_and_valid.filter(~F.col("is_valid"))
+    valid = train_and_valid.filter(F.col("is_valid"))
+
+    def fit(rounds: int) -> PipelineModel:
+        gbt = GBTClassifier(featuresCol="x", labelCol="changed", maxIter=rounds,
+                            stepSize=m.gbt_step, maxDepth=m.gbt_max_depth,
+                            minInstancesPerNode=m.gbt_min_instances,
+                            subsamplingRate=m.gbt_subsample, seed=m.seed)
+        return Pipeline(stages=[asm, gbt]).fit(train)
+
+    rounds = min(m.gbt_max_iter, 2 * m.gbt_patience)
+    if valid.limit(1).count() == 0:
+        return fit(m.gbt_max_iter)
+    x_valid = asm.transform(valid)
+    while True:
+        full = fit(rounds)
+        losses = list(full.stages[-1].evaluateEachIteration(x_valid))
+        keep = rounds_to_keep(losses, m.gbt_patience)
+        if keep + m.gbt_patience <= len(losses) or rounds >= m.gbt_max_iter:
+            break
+        rounds = min(m.gbt_max_iter, 2 * rounds)
+    return full if keep >= len(losses) else fit(keep)
 
 
 def fit_isotonic(valid: DataFrame, score: str):
