@@ -232,3 +232,24 @@ def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stratified, reproducible sample of labelled pairs per outcome for manual review."""
     awards = stored_awards(spark, data_dir)
     return sample_for_audit(follow_on(awards), awards).drop("pred_key")
+
+
+def retention_by_vendor(labels: DataFrame, awards: DataFrame) -> DataFrame:
+    """Per incumbent vendor: ended contracts with a follow-on, how many it kept and lost, and
+    its retention rate; vendors with no matched follow-on are left out."""
+    lab = labels.filter(F.col("outcome").isin("retained", "changed"))
+    inc = awards.select(F.col("award_key").alias("pred_key"), "vendor_id", "obligated")
+    return (lab.join(inc, "pred_key")
+            .groupBy("vendor_id")
+            .agg(F.count(F.lit(1)).alias("recompeted"),
+                 F.sum((F.col("outcome") == "retained").cast("bigint")).alias("retained"),
+                 F.sum((F.col("outcome") == "changed").cast("bigint")).alias("lost"),
+                 F.sum(F.when(F.col("outcome") == "changed", F.col("obligated")).otherwise(0.0))
+                 .alias("lost_obligated"))
+            .withColumn("retention_rate", F.col("retained") / F.col("recompeted")))
+
+
+def vendor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each incumbent vendor kept its work when its contracts were re-competed."""
+    awards = stored_awards(spark, data_dir)
+    return retention_by_vendor(follow_on(awards), awards)
