@@ -34,13 +34,16 @@ def build_session(app_name: str = "incumbency", master: str | None = None,
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs cut long lineages by writing there, so it must be storage every executor sees.
+    Jobs cut long lineages and keep their stores there, so on a cluster it must be storage
+    every executor sees. Where the session names none (local runs and tests), a folder under
+    the warehouse directory is set and used.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        path = ensure_checkpoint_dir(spark, warehouse.rstrip("/") + "/_checkpoints")
     return path
 
 
@@ -61,15 +64,9 @@ def materialize(df):
 
     Used where one table feeds many joins: the optimizer then plans against a short
     lineage, later reads prune columns and push filters into the stored copy, and a lost
-    executor recomputes from the written files rather than from the raw scan. Where the
-    session names no checkpoint folder (local runs and tests), one is set under the
-    warehouse folder.
+    executor recomputes from the written files rather than from the raw scan.
     """
     spark = df.sparkSession
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = ensure_checkpoint_dir(spark, warehouse.rstrip("/") + "/_checkpoints")
-    path = f"{root.rstrip('/')}/stored-{uuid.uuid4().hex}"
+    path = f"{checkpoint_dir(spark).rstrip('/')}/stored-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
