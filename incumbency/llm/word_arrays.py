@@ -21,18 +21,6 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """The pieces data[starts:ends] (in order, not overlapping) as an Arrow array."""
-    lengths = ends - starts
-    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
-    inside = np.zeros(len(data) + 1, np.int8)
-    inside[starts] += 1
-    np.subtract.at(inside, ends, 1)
-    kept = data[np.cumsum(inside[:-1]).astype(bool)]
-    return pa.Array.from_buffers(pa.large_binary(), len(starts),
-                                 [None, pa.py_buffer(offsets), pa.py_buffer(kept)])
-
-
 def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of each run of bytes that are not ASCII white space, and the number of
     words before each text (n + 1 values). Words never span two texts."""
@@ -53,6 +41,9 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+BYTE_HASH = mixed(np.arange(256, dtype=np.uint64) + MIX)
+
+
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit polynomial hash of each word, from running sums over the bytes.
 
@@ -65,7 +56,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     inverse[0] = 1
     np.multiply.accumulate(inverse, out=inverse)
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(mixed(data.astype(np.uint64) + MIX) * power[:-1], out=total[1:])
+    np.cumsum(BYTE_HASH[data] * power[:-1], out=total[1:])
     return mixed((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
