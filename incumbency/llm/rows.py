@@ -20,13 +20,14 @@ def without(docs: DataFrame, report: DataFrame, id_col: str = "doc_id",
     Columns stay as they are. Where a kept row and a dropped row share both id and text, one
     of the rows stays.
     """
-    keys = [id_col, TEXT_KEY]
-    marks = (report.filter(~F.col("kept")).select(*keys).distinct()
-             .join(report.filter("kept").select(*keys, F.lit(True).alias("_one")).distinct(),
-                   keys, "left"))
-    marks = marks.select(F.col(id_col).alias("_id"), F.col(TEXT_KEY).alias("_key"), "_one")
-    keyed = docs.withColumn(TEXT_KEY, text_key(text_col))
-    same = keyed[id_col].eqNullSafe(marks["_id"]) & (keyed[TEXT_KEY] == marks["_key"])
+    report = report.select(F.col(id_col).alias("_id"), F.col(TEXT_KEY).alias("_key"), "kept")
+    twins = report.filter("kept").select("_id", "_key", F.lit(True).alias("_one")).distinct()
+    marks = report.filter(~F.col("kept")).select("_id", "_key").distinct()
+    marks = marks.join(twins.toDF("_twin", "_twin_key", "_one"), F.col("_id").eqNullSafe(F.col("_twin"))
+                       & (F.col("_key") == F.col("_twin_key")), "left").select("_id", "_key", "_one")
+    keyed = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"),
+                        text_key(text_col).alias("key"))
+    same = keyed["id"].eqNullSafe(marks["_id"]) & (keyed["key"] == marks["_key"])
     clean = keyed.join(marks, same, "left_anti")
-    tied = keyed.join(marks.filter("_one"), same, "left_semi").dropDuplicates(keys)
-    return clean.unionByName(tied).drop(TEXT_KEY)
+    tied = keyed.join(marks.filter("_one"), same, "left_semi").dropDuplicates(["id", "key"])
+    return clean.unionByName(tied).select("row.*")
