@@ -101,7 +101,8 @@ def _decisions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         gaps = materialize(gaps.filter("budget >= 1"))
         free = now.filter((F.col("_whole") < max_copies) & ~taken & (F.col("_size") > 0)).select(
             "group", F.col("_order").alias("key"), F.col("_size").cast("double").alias("amount"))
-        free = free.join(gaps.withColumnRenamed("budget", "most"), "group").filter("amount <= most")
+        free = materialize(free.join(gaps.withColumnRenamed("budget", "most"), "group")
+                           .filter("amount <= most"))
         cuts = prefix_cut(free.select("group", "key", "amount"), gaps)
         cuts = cuts.join(gaps.withColumnRenamed("budget", "most"), "group").filter("cut is not null")
         new = cuts.select("group", F.array(F.struct("cut", "most")).alias("new"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from incumbency.session import materialize
+
 BINS = 4096
 
 
@@ -19,7 +21,7 @@ def prefix_cut(rows: DataFrame, budgets: DataFrame, passes: int = 2) -> DataFram
     runs out is counted into finer bins, and only the rows of the last bin are put in order.
     """
     ranges = rows.groupBy("group").agg(F.min("key").alias("lo"), F.max("key").alias("hi"))
-    state = budgets.join(ranges, "group").withColumn("before", F.lit(0.0))
+    state = materialize(budgets.join(ranges, "group").withColumn("before", F.lit(0.0)))
     part = F.try_divide(F.col("key") - F.col("lo"), F.col("hi") - F.col("lo"))
     number = F.coalesce(F.least(F.floor(part * BINS), F.lit(BINS - 1)), F.lit(0))  # 0: one key only
     order = Window.partitionBy("group").orderBy("bin")
@@ -40,8 +42,9 @@ def prefix_cut(rows: DataFrame, budgets: DataFrame, passes: int = 2) -> DataFram
                        F.max(F.struct("bin", "first", "last", (F.col("before") + F.col("sum")
                              - F.col("amount")).alias("before")))).alias("b"),
                    F.first("before").alias("start")))
-        state = hit.select("group", "budget", F.col("b.first").alias("lo"),
-                           F.col("b.last").alias("hi"), F.col("b.before").alias("before"))
+        # stored: one short row per group, and the next pass plans against it alone
+        state = materialize(hit.select("group", "budget", F.col("b.first").alias("lo"),
+                           F.col("b.last").alias("hi"), F.col("b.before").alias("before")))
     last = (rows.join(state, "group").filter("key between lo and hi")
             .groupBy("group", "key").agg(F.sum("amount").alias("amount"),
                                          F.first("budget").alias("budget"),
