@@ -12,6 +12,8 @@ _ISO_TS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
 def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
+_DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
 
 def iso_date(c) -> Column:
     """``YYYY-MM-DD`` text as a date; anything else (including impossible days) is null."""
@@ -31,8 +33,9 @@ def iso_timestamp_prefix(c) -> Column:
 
 
 def number(c) -> Column:
-    """Decimal text as a double; empty or non-numeric text is null."""
-    return _c(c).try_cast("double")
+    """Decimal text as a double; anything else (``NaN``, ``Infinity``, ``12d``) is null."""
+    c = _c(c)
+    return F.when(c.rlike(_DECIMAL), c.try_cast("double"))
 
 
 def integer(c) -> Column:

@@ -24,7 +24,7 @@ def audit_blind_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reviewed(reviews: DataFrame) -> DataFrame:
     """Rows with a verdict, the verdict trimmed and lower-cased."""
-    v = F.lower(F.trim(F.col("reviewer_verdict")))
+    v = F.lower(F.regexp_replace("reviewer_verdict", r"^\s+|\s+$", ""))
     return reviews.withColumn("verdict", v).filter(F.col("verdict").isNotNull() & (F.col("verdict") != ""))
 
 

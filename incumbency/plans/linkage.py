@@ -105,12 +105,13 @@ def pair_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------------------ labels
 
 def match_score(c: DataFrame) -> DataFrame:
-    """Requirement similarity of a pair; null when a class or industry flag is unknown."""
+    """Requirement similarity of a pair; an unknown class or industry flag earns no bonus."""
     ln10 = math.log(10)
+    bonus = lambda flag: F.coalesce(flag.cast("double"), F.lit(0.0))
     score = (4.0 * F.col("desc_cosine")
-             + F.col("psc_match").cast("double")
-             + 0.5 * F.col("naics_match").cast("double")
-             + 0.5 * (F.col("pop_match") & F.col("is_service")).cast("double")
+             + bonus(F.col("psc_match"))
+             + 0.5 * bonus(F.col("naics_match"))
+             + 0.5 * bonus(F.col("pop_match") & F.col("is_service"))
              - 0.75 * F.abs("size_logratio") / ln10
              - 0.5 * F.abs(F.col("gap_days") - 30) / 365.0)
     return c.withColumn("score", score)
@@ -197,7 +198,7 @@ def sample_for_audit(labels: DataFrame, awards: DataFrame, n_per_outcome: int =
                      seed: int = 317) -> DataFrame:
     """A reproducible stratified sample of matched pairs for manual review: per outcome,
     the first ``n_per_outcome`` predecessors in md5 order of key and seed, with both awards'
-    facts (text cut to 160 characters, dollars in millions) and empty verdict columns.
+    facts (dollars in millions) and empty verdict columns.
 
     The per-outcome limit runs partially before the shuffle, so each outcome's task sees
     at most ``n_per_outcome`` rows per input partition.
@@ -211,13 +212,13 @@ def sample_for_audit(labels: DataFrame, awards: DataFrame, n_per_outcome: int =
                       F.col("recipient_name").alias("pred_vendor"),
                       F.round(F.col("obligated") / 1e6, 1).alias("pred_obligated_m"),
                       F.col("psc").alias("pred_psc"),
-                      F.substring("description", 1, 160).alias("pred_description"))
+                      F.col("description").alias("pred_description"))
     n = awards.select(F.col("award_key").alias("succ_key"), F.col("piid").alias("succ_piid"),
                       F.col("base_date").alias("succ_start"),
                       F.col("recipient_name").alias("succ_vendor"),
                       F.round(F.col("obligated") / 1e6, 1).alias("succ_obligated_m"),
                       F.col("psc").alias("succ_psc"),
-                      F.substring("description", 1, 160).alias("succ_description"))
+                      F.col("description").alias("succ_description"))
     out = s.join(p, "pred_key").join(n, "succ_key")
     return out.select(
         "outcome", "confidence", F.round("score", 2).alias("score"),

@@ -26,7 +26,7 @@ from incumbency.plans.features import PRIOR, stored_context, assemble, with_rule
 from incumbency.plans.linkage import follow_on
 from incumbency.plans.protests import protest_table
 from incumbency.session import checkpoint_dir, materialize
-from incumbency.sources.tables import read_protest_cases
+from incumbency.sources.tables import read_protest_cases, table_path
 
 KEY = ["award_key", "as_of"]
 
@@ -50,7 +50,7 @@ CATEGORICAL = ["set_aside_group", "pricing_group", "naics2", "psc_group", "exten
                "award_type", "vehicle", "commercial_item", "performance_based",
                "subcontracting_plan", "agency"]
 # Features built from earlier labels; the ablation drops them.
-LABEL_HISTORY = list(PRIOR)
+LABEL_HISTORY = list(PRIOR) + RATES
 
 SPLITS = ["train", "valid", "test"]
 
@@ -69,8 +69,10 @@ def feature_rows(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT):
 
 def labelled(feats: DataFrame, labels: DataFrame, awards: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     """Training probes whose predecessor found a follow-on: ``changed`` is 1 when the
-    follow-on went to another vendor. ``fy`` is the predecessor's end fiscal year."""
-    lab = labels.filter(F.col("outcome").isin("retained", "changed")).select(
+    follow-on went to another vendor. A follow-on that had started before the observation date
+    was already known then and gives no row. ``fy`` is the predecessor's end fiscal year."""
+    open_then = F.col("gap_days") >= -cfg.watch.lead_days
+    lab = labels.filter(F.col("outcome").isin("retained", "changed") & open_then).select(
         F.col("pred_key").alias("award_key"), "outcome", "confidence")
     ends = awards.select("award_key", "end_date")
     rows = (feats.join(lab, "award_key").join(ends, "award_key")
@@ -96,32 +98,31 @@ def split_counts(rows: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ target-rate encoding
 
-RATE_KEYS = [("office_code", "office_change_rate", "changed"),
-             ("sub_agency_code", "subagency_change_rate", "changed"),
-             ("vendor_id", "vendor_retain_rate", "retained")]
+# Rate name: (events, outcomes) known before the observation date.
+RATE_COUNTS = {
+    "office_change_rate": ("office_changes_prior", "office_recompetes_prior"),
+    "subagency_change_rate": ("subagency_changes_prior", "subagency_recompetes_prior"),
+    "vendor_retain_rate": ("inc_retained_prior", "inc_recompetes_prior"),
+}
 
 
-def fit_rates(train: DataFrame, cfg: Config = DEFAULT) -> dict[str, DataFrame]:
-    """Per key: training rows and events, plus the training mean as prior. A level's rate
-    is (events + m * prior) / (rows + m), so thin levels sit near the mean."""
-    t = train.withColumn("retained", 1 - F.col("changed"))
-    out = {}
-    for key, name, target in RATE_KEYS:
-        out[name] = (t.filter(F.col(key).isNotNull()).groupBy(key)
-                     .agg(F.count(F.lit(1)).alias("_n"), F.sum(target).alias("_k")))
-    out["_prior"] = t.agg(F.avg("changed").alias("prior_change"))
-    return out
+def fit_rates(train: DataFrame) -> DataFrame:
+    """One row: the share of changed vendors among the earlier outcomes that the offices of
+    the training rows had seen; 0.5 where there were none."""
+    changes, outcomes = RATE_COUNTS["office_change_rate"]
+    return train.agg(F.coalesce(F.try_divide(F.sum(changes), F.sum(outcomes)), F.lit(0.5))
+                     .alias("prior_change"))
 
 
-def apply_rates(rows: DataFrame, rates: dict[str, DataFrame], cfg: Config = DEFAULT) -> DataFrame:
+def apply_rates(rows: DataFrame, prior: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    """Rates from outcomes known at each row's own observation date: (events + m * prior) /
+    (outcomes + m), so thin histories sit near the prior. A row's own label is never in them."""
     m = cfg.model.smooth
-    out = rows.crossJoin(F.broadcast(rates["_prior"]))  # one row
-    for key, name, target in RATE_KEYS:
-        prior = F.col("prior_change") if target == "changed" else 1 - F.col("prior_change")
-        out = (out.join(rates[name], key, "left")
-               .withColumn(name, (F.coalesce(F.col("_k"), F.lit(0)) + m * prior)
-                           / (F.coalesce(F.col("_n"), F.lit(0)) + m))
-               .drop("_n", "_k"))
+    out = rows.crossJoin(F.broadcast(prior))  # one row
+    for name, (events, outcomes) in RATE_COUNTS.items():
+        mean = 1 - F.col("prior_change") if name == "vendor_retain_rate" else F.col("prior_change")
+        out = out.withColumn(name, (F.coalesce(F.col(events), F.lit(0)) + m * mean)
+                             / (F.coalesce(F.col(outcomes), F.lit(0)) + m))
     return out.drop("prior_change")
 
 
@@ -280,15 +281,8 @@ def fit_isotonic(valid: DataFrame, score: str):
                               isotonic=True).fit(valid.select(score, "changed"))
 
 
-# Calibrated probabilities stay inside [PROB_FLOOR, 1 - PROB_FLOOR]: an empty or pure end
-# bin of the validation year must not turn into certainty.
-PROB_FLOOR = 0.01
-
-
 def calibrate(df: DataFrame, iso, score: str, out: str) -> DataFrame:
-    m = iso.copy({iso.featuresCol: score, iso.predictionCol: out})
-    return m.transform(df).withColumn(
-        out, F.least(F.greatest(F.col(out), F.lit(PROB_FLOOR)), F.lit(1 - PROB_FLOOR)))
+    return iso.copy({iso.featuresCol: score, iso.predictionCol: out}).transform(df)
 
 
 # ------------------------------------------------------------------------- the run
@@ -314,7 +308,7 @@ class TrainingRun:
             split = materialize(with_split(labelled(feats, labels, awards, self.cfg), self.cfg))
             self.split_rows = split
             train = split.filter(F.col("split") == "train")
-            self.rates = {k: materialize(v) for k, v in fit_rates(train, self.cfg).items()}
+            self.rates = materialize(fit_rates(train))
             self.levels_df = materialize(fit_levels(train, self.cfg))
             self.levels = level_map(self.levels_df)
             rows = apply_levels(apply_rates(split, self.rates, self.cfg), self.levels)
@@ -364,8 +358,7 @@ class TrainingRun:
         self.iso_boosted.write().save(f"{path}/isotonic")
         self.logistic.write().save(f"{path}/logistic")
         self.levels_df.write.parquet(f"{path}/levels")
-        for k, v in self.rates.items():
-            v.write.parquet(f"{path}/rates/{k.strip('_')}")
+        self.rates.write.parquet(f"{path}/rates")
         stats = [(n, float(m), float(s)) for n, (m, s) in self.stats.items()]
         self.spark.createDataFrame(stats, "name string, mean double, sd double") \
             .write.parquet(f"{path}/scaling")
@@ -375,9 +368,17 @@ class TrainingRun:
 _RUNS: dict[tuple, TrainingRun] = {}
 
 
+def _stored_state(spark: SparkSession, data_dir: str) -> tuple:
+    """Names, sizes and times of the files a run reads; the files themselves are not opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+        [table_path(data_dir, t) for t in ("award_raw", "protest_cases")])
+    return tuple(sorted(map(tuple, files.select("path", "length", "modificationTime").collect())))
+
+
 def training_run(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -> TrainingRun:
-    """The training run of this session over ``data_dir`` (computed on first use)."""
-    key = (spark.sparkContext.applicationId, data_dir, cfg)
+    """The training run of this session over the tables in ``data_dir`` as they are now; it is
+    computed on first use and again when a table's files have changed."""
+    key = (spark.sparkContext.applicationId, _stored_state(spark, data_dir), cfg)
     if key not in _RUNS:
         _RUNS[key] = TrainingRun(spark, data_dir, cfg)
     return _RUNS[key]
@@ -403,8 +404,8 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def smoothed_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Office and sub-agency change rates and vendor retain rates, fitted on training rows
-    and shrunk toward the training mean, on every labelled row."""
+    """Office and sub-agency change rates and vendor retain rates from the outcomes known at
+    each labelled row's observation date, shrunk toward their mean."""
     run = training_run(spark, data_dir).prepared()
     return apply_rates(run.split_rows, run.rates, run.cfg).select(
         *KEY, "split", "office_code", "sub_agency_code", "vendor_id", *RATES)

@@ -18,13 +18,15 @@ def snapshot_dates(history: DataFrame) -> DataFrame:
 
 def current_date(history: DataFrame, snapshot_date: dt.date | str | None = None) -> DataFrame:
     """One row: the chosen snapshot date (default the latest) and the one before it."""
-    dates = snapshot_dates(history)
     if snapshot_date is None:
         chosen = history.agg(F.max("snapshot_date").alias("snapshot_date"))
     else:
         chosen = history.sparkSession.createDataFrame(
             [(dt.date.fromisoformat(str(snapshot_date)),)], "snapshot_date date")
-    return chosen.join(dates, "snapshot_date", "left")
+    # the chosen date itself may have no rows yet
+    dates = history.select(F.col("snapshot_date").alias("d")).distinct()
+    return (chosen.join(dates, F.col("d") < F.col("snapshot_date"), "left")
+            .groupBy("snapshot_date").agg(F.max("d").alias("previous_date")))
 
 
 def snapshot_rows(history: DataFrame, snapshot_date: dt.date | str | None = None) -> DataFrame:
