@@ -101,23 +101,23 @@ def _pack_runs(vocabulary: str, size: int, end_id: int):
         base = TaskContext.get().partitionId() << 33
         for table in large_batches(batches):
             ids, offsets = encode(table.column(1).combine_chunks(), vocabulary)
-            n = len(table)
+            named = table.column(0).combine_chunks()
             ids = np.insert(ids, offsets[1:], end_id)
-            offsets = offsets + np.arange(n + 1)
+            offsets = offsets + np.arange(len(offsets))
             doc, start, length, sequence, offset = pack(np.diff(offsets), size)
             order = np.lexsort([offset, sequence])
             doc, start, length, sequence, offset = (x[order] for x in (doc, start, length, sequence, offset))
-            at = offsets[doc] + start
-            ends = np.cumsum(length)
-            place = np.arange(ends[-1]) + np.repeat(at - (ends - length), length)
-            tokens = pa.Array.from_buffers(pa.binary(), len(doc), [
-                None, pa.py_buffer(np.concatenate([[0], ends * 4]).astype(np.int32)),
-                pa.py_buffer(ids[place].astype("<u4"))])
-            out = pa.RecordBatch.from_arrays(
-                [table.column(0).combine_chunks().take(pa.array(doc)), pa.array(start), pa.array(length),
-                 pa.array(np.diff(offsets)[doc]), pa.array(base + sequence), pa.array(offset), tokens], names)
-            for i in range(0, len(out), 5000):
-                yield out.slice(i, 5000)
+            sizes = np.diff(offsets)
+            for i in range(0, len(doc), 5000):
+                d, s, n, seq, o = (x[i:i + 5000] for x in (doc, start, length, sequence, offset))
+                ends = np.cumsum(n)
+                place = np.arange(ends[-1]) + np.repeat(offsets[d] + s - (ends - n), n)
+                tokens = pa.Array.from_buffers(pa.binary(), len(d), [
+                    None, pa.py_buffer(np.concatenate([[0], ends * 4]).astype(np.int32)),
+                    pa.py_buffer(ids[place].astype("<u4"))])
+                yield pa.RecordBatch.from_arrays(
+                    [named.take(pa.array(d)), pa.array(s), pa.array(n), pa.array(sizes[d]),
+                     pa.array(base + seq), pa.array(o), tokens], names)
             base += int(sequence.max()) + 1
     return run
 

@@ -11,7 +11,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,8 @@ MARK = np.zeros(256, bool)  # ASCII that is no letter, digit or space
 MARK[[x for x in range(0x21, 0x7F) if not chr(x).isalnum()]] = True
 SLICE = 20_000
 MOST_PIECES = 1_500_000
+# the arrays over the pieces of a text are some 15 times its size, so texts are taken in parts
+PART_BYTES = 3_000_000
 
 
 def _word_cuts(data: np.ndarray) -> np.ndarray:
@@ -89,6 +91,14 @@ _known: dict[str, _Pieces] = {}
 
 def encode(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     """All ids end to end (uint32) and the n + 1 offsets of the texts; null as empty."""
+    read = np.cumsum(np.asarray(pc.binary_length(texts).fill_null(0)), dtype=np.int64)
+    starts = [0, *(np.flatnonzero(np.diff(read // PART_BYTES)) + 1), len(texts)]
+    parts = [_encode_part(texts.slice(s, e - s), path) for s, e in pairwise(starts)]
+    sizes = np.concatenate([np.diff(offsets) for _, offsets in parts])
+    return np.concatenate([ids for ids, _ in parts]), np.concatenate([[0], np.cumsum(sizes)])
+
+
+def _encode_part(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     tokenizer, words = _tokenizer(path)
     data, offsets = text_bytes(texts)
     cut = _word_cuts(data) if words and len(data) > 2 else np.zeros(len(data) + 1, bool)
