@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: list[str], order: list[Column],
+                   tie_columns: list[str] | None = None) -> DataFrame:
     """Keep the first row of each key under ``order``.
 
-    ``order`` should end in a tie-break that makes the pick deterministic; a hash of the
-    whole row is appended so exact ties between different rows resolve the same way on
-    every run.
+    Ties under ``order`` resolve by a hash of ``tie_columns``, the same way on every run. By
+    default these are all columns; a short list lets scans skip the columns that a query does
+    not use.
     """
-    tie = F.xxhash64(*[F.col(c) for c in df.columns])
+    tie = F.xxhash64(*[F.col(c) for c in tie_columns or df.columns])
     w = Window.partitionBy(*keys).orderBy(*order, tie.desc())
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")

@@ -6,6 +6,8 @@ vendor directory, size bands, agency levels, office workload and fiscal-year sli
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +23,9 @@ from incumbency.functions.parsing import (
     number,
 )
 from incumbency.operators.latest import latest_per_key
-from incumbency.session import materialize
 from incumbency.operators.topk import top_k
+from incumbency.session import checkpoint_dir, materialize
+from incumbency.sources.sinks import read_slices, write_slices
 from incumbency.sources.tables import AWARD_RAW_COLUMNS, read_award_raw_dir
 
 # Columns of the award_ingest report.
@@ -30,6 +33,11 @@ INGEST_COLUMNS = ["award_key", "piid", "office_code", "vendor_id", "obligated",
                   "base_date", "start_date", "end_date", "last_modified", "offers"]
 
 
+# Columns that settle ties between versions of an award: codes, dates and amounts, no long texts.
+TIE_COLUMNS = ["piid", "office_code", "vendor_id", "potential_value", "base_date", "start_date",
+               "offers", "naics", "psc", "extent_competed", "set_aside", "pricing", "n_actions"]
+
+
 def is_contract_key(key) -> "F.Column":
     return key.startswith(CONTRACT_KEY_PREFIX)
 
@@ -106,15 +114,15 @@ def kept_versions(raw: DataFrame) -> DataFrame:
 
 def newest_versions(versions: DataFrame) -> DataFrame:
     """One row per award key: latest last_modified (nulls last), then later end date, then
-    larger obligated. Versions tied on all three resolve to the most complete one (most
-    non-null fields), then by a row hash, so reruns pick the same row."""
-    filled = sum((F.col(c).isNotNull().cast("int") for c in versions.columns), F.lit(0))
+    larger obligated. Versions tied on all three resolve to the one with most ``TIE_COLUMNS``
+    filled, then by a hash of these, so reruns pick the same row."""
+    filled = sum((F.col(c).isNotNull().cast("int") for c in TIE_COLUMNS), F.lit(0))
     return latest_per_key(versions, ["award_key"], [
         F.col("last_modified").desc_nulls_last(),
         F.col("end_date").desc_nulls_last(),
         F.col("obligated").desc_nulls_last(),
         filled.desc(),
-    ])
+    ], TIE_COLUMNS)
 
 
 def build_awards(raw: DataFrame) -> DataFrame:
@@ -138,8 +146,9 @@ def stored_awards(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------- queries
 
 def award_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed award table: one row per contract award, newest version winning."""
-    return awards_from_dir(spark, data_dir).select(*INGEST_COLUMNS)
+    """Typed award table: one row per contract award, newest version winning. The full table is
+    written as ``awards-<id>`` to the checkpoint folder."""
+    return materialize(awards_from_dir(spark, data_dir), "awards").select(*INGEST_COLUMNS)
 
 
 def award_summary(awards: DataFrame) -> DataFrame:
@@ -159,17 +168,16 @@ def award_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def award_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per award: distinct versions received, their modification span and end-date drift."""
     raw = read_award_raw_dir(spark, data_dir)
-    row = F.struct(*[F.col(c) for c in raw.columns])
-    kept = (raw.filter(is_contract_key(F.col("contract_award_unique_key")))
-            .withColumn("_row", row))
-    kept = kept.select(
+    # JSON names the fields that are filled, so a null differs from an empty text
+    row = F.sha2(F.to_json(F.struct(*[F.col(c) for c in raw.columns])), 256)
+    kept = raw.filter(is_contract_key(F.col("contract_award_unique_key"))).select(
         F.col("contract_award_unique_key").alias("award_key"),
         number("total_obligated_amount").alias("obligated"),
         iso_date("period_of_performance_current_end_date").alias("end_date"),
         iso_timestamp_prefix("last_modified_date").alias("last_modified"),
-        F.xxhash64("_row").alias("_h"), "_row",
+        row.alias("_row"),
     ).filter(F.col("obligated").isNotNull() & F.col("end_date").isNotNull())
-    # exact repeats count once: drop them before counting (a shuffle on the whole row)
+    # exact repeats count once; only the digest of a row is shuffled
     distinct_rows = kept.dropDuplicates(["award_key", "_row"])
     return distinct_rows.groupBy("award_key").agg(
         F.count(F.lit(1)).alias("n_versions"),
@@ -193,8 +201,9 @@ def reject_reasons(raw: DataFrame) -> DataFrame:
 
 
 def award_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw award rows the load drops, with the reason: a bad download shows up here."""
-    return reject_reasons(read_award_raw_dir(spark, data_dir))
+    """Raw award rows the load drops, with the reason: a bad download shows up here. They are
+    written as ``award_rejects-<id>`` to the checkpoint folder."""
+    return materialize(reject_reasons(read_award_raw_dir(spark, data_dir)), "award_rejects")
 
 
 def vendor_rollup(awards: DataFrame) -> DataFrame:
@@ -258,22 +267,31 @@ def office_workload(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT) -
     )
 
 
-def fiscal_slices(awards: DataFrame) -> DataFrame:
-    return (awards.withColumn("fiscal_year", fiscal_year("base_date"))
-            .groupBy("fiscal_year")
-            .agg(F.count(F.lit(1)).alias("n_awards"), F.sum("obligated").alias("obligated")))
-
-
 def award_fiscal_slices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Awards and dollars per signed fiscal year (the slices the load writes)."""
-    return fiscal_slices(awards_from_dir(spark, data_dir))
+    """Awards and dollars per signed fiscal year, read back from the slices that are written."""
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/award_slices-{uuid.uuid4().hex}"
+    write_fiscal_slices(awards_from_dir(spark, data_dir), folder)
+    slices = read_slices(spark, folder, "fiscal_year")
+    return slices.groupBy(F.col("fiscal_year").cast("int").alias("fiscal_year")).agg(
+        F.count(F.lit(1)).alias("n_awards"), F.sum("obligated").alias("obligated"))
 
 
-def write_fiscal_slices(awards: DataFrame, out_dir: str) -> str:
-    """Write the typed awards as one folder per fiscal year; slices already written stay."""
-    from incumbency.sources.sinks import write_slices
+def write_fiscal_slices(awards: DataFrame, out_dir: str, force: bool = False) -> str:
+    """Write the typed awards as one folder per fiscal year. Slices already written stay as they
+    are, unless forced."""
     return write_slices(awards.withColumn("fiscal_year", fiscal_year("base_date")),
-                        out_dir, "fiscal_year")
+                        out_dir, "fiscal_year", force)
+
+
+def load_awards(raw: DataFrame, out_dir: str, cfg: Config = DEFAULT, force: bool = False) -> DataFrame:
+    """Load raw award versions into ``out_dir`` and return the typed awards by fiscal year.
+
+    Stops with an error when an expected fiscal year has no raw rows. Dropped rows go to a new
+    table under ``rejects``, awards to one folder per fiscal year under ``awards``."""
+    assert_slices_complete(raw, cfg.first_fiscal_year, cfg.last_fiscal_year)
+    reject_reasons(raw).write.mode("append").parquet(f"{out_dir}/rejects")
+    write_fiscal_slices(build_awards(raw), f"{out_dir}/awards", force)
+    return read_slices(raw.sparkSession, f"{out_dir}/awards", "fiscal_year")
 
 
 def missing_slices(raw: DataFrame, first_fy: int, last_fy: int) -> DataFrame:
@@ -301,5 +319,3 @@ def require_raw_columns(raw: DataFrame) -> None:
     absent = [c for c in AWARD_RAW_COLUMNS if c not in raw.columns]
     if absent:
         raise ValueError(f"raw award frame lacks columns {absent}")
-
-

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from incumbency.config import DEFAULT, Config
 from incumbency.plans.awards import awards_from_dir, stored_awards
+from incumbency.session import materialize
 
 
 
@@ -47,8 +48,9 @@ def predecessors(awards: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
 
 
 def predecessor_scope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ended contracts in scope for re-competition analysis."""
-    p = predecessors(awards_from_dir(spark, data_dir))
+    """Ended contracts in scope for re-competition analysis, written as ``predecessors-<id>`` to
+    the checkpoint folder."""
+    p = materialize(predecessors(awards_from_dir(spark, data_dir)), "predecessors")
     return p.select("award_key", "office_code", "end_date", "start_ref", "duration_days",
                     "obligated")
 
@@ -113,9 +115,10 @@ def pairs(preds: DataFrame, awards: DataFrame, cfg: Config = DEFAULT) -> DataFra
 
 
 def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Later awards of the same office that could have replaced each ended contract."""
+    """Later awards of the same office that could have replaced each ended contract, written as
+    ``candidates-<id>`` to the checkpoint folder."""
     awards = stored_awards(spark, data_dir)
-    return pairs(predecessors(awards), awards)
+    return materialize(pairs(predecessors(awards), awards), "candidates")
 
 
 def blocking_sizes(preds: DataFrame, cands: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from incumbency.functions.names import alnum_id, office6
 from incumbency.functions.parsing import iso_date_prefix
 from incumbency.operators.latest import latest_per_key
+from incumbency.session import materialize
 from incumbency.sources.tables import read_protest_cases, read_radar_pull
 
 
@@ -29,13 +30,14 @@ def feed_start(protests: DataFrame) -> DataFrame:
 
 
 def protest_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed protest cases: outcome, decision date, solicitation and issuing office."""
-    return protest_table(read_protest_cases(spark, data_dir))
+    """Typed protest cases: outcome, decision date, solicitation and issuing office, written as
+    ``protests-<id>`` to the checkpoint folder."""
+    return materialize(protest_table(read_protest_cases(spark, data_dir)), "protests")
 
 
 def protest_feed_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date the protest feed starts; undated cases count from this day on."""
-    return feed_start(protest_ingest(spark, data_dir))
+    return feed_start(protest_table(read_protest_cases(spark, data_dir)))
 
 
 def radar_table(pull: DataFrame) -> DataFrame:
@@ -53,7 +55,8 @@ def radar_table(pull: DataFrame) -> DataFrame:
 
 
 def radar_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flattened external radar pull, one row per contract, stamped with the pull time."""
-    r = radar_table(read_radar_pull(spark, data_dir))
+    """Flattened external radar pull, one row per contract, stamped with the pull time. The
+    table is written as ``radar-<id>`` to the checkpoint folder."""
+    r = materialize(radar_table(read_radar_pull(spark, data_dir)), "radar")
     return r.select("contract", "query_agency", "vendor_name", "vendor_uei", "score_reawardScore",
                     "period_endDate", "pulled_at")

@@ -59,14 +59,15 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return path
 
 
-def materialize(df):
-    """Write ``df`` as Parquet under the session's checkpoint folder and read it back.
+def materialize(df, name: str = "stored"):
+    """Write ``df`` as a Parquet table ``name-<id>`` under the session's checkpoint folder and read
+    it back.
 
     Used where one table feeds many joins: the optimizer then plans against a short
     lineage, later reads prune columns and push filters into the stored copy, and a lost
     executor recomputes from the written files rather than from the raw scan.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/stored-{uuid.uuid4().hex}"
+    path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
