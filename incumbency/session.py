@@ -37,11 +37,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs cut long lineages and keep their stores there, so on a cluster it must be storage
-    every executor sees. Where the session names none (local runs and tests), a folder under
-    the warehouse directory is set and used.
+    every executor sees; a cluster session that names none gets an error. In local mode a
+    folder under the warehouse directory is set and used.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         path = ensure_checkpoint_dir(spark, warehouse.rstrip("/") + "/_checkpoints")
     return path
