@@ -112,12 +112,12 @@ def kept_versions(raw: DataFrame) -> DataFrame:
     return typed.filter(F.col("obligated").isNotNull() & F.col("end_date").isNotNull())
 
 
-def newest_versions(versions: DataFrame) -> DataFrame:
-    """One row per award key: latest last_modified (nulls last), then later end date, then
+def newest_versions(versions: DataFrame, keys: tuple[str, ...] | list[str] = ("award_key",)) -> DataFrame:
+    """One row per award key (or other ``keys``): latest last_modified (nulls last), then later end date, then
     larger obligated. Versions tied on all three resolve to the one with most ``TIE_COLUMNS``
     filled, then by a hash of these, so reruns pick the same row."""
     filled = sum((F.col(c).isNotNull().cast("int") for c in TIE_COLUMNS), F.lit(0))
-    return latest_per_key(versions, ["award_key"], [
+    return latest_per_key(versions, list(keys), [
         F.col("last_modified").desc_nulls_last(),
         F.col("end_date").desc_nulls_last(),
         F.col("obligated").desc_nulls_last(),
@@ -165,9 +165,8 @@ def award_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return award_summary(awards_from_dir(spark, data_dir))
 
 
-def award_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per award: distinct versions received, their modification span and end-date drift."""
-    raw = read_award_raw_dir(spark, data_dir)
+def distinct_versions(raw: DataFrame) -> DataFrame:
+    """Versions that the load keeps, exact repeats once; only a digest of each row is shuffled."""
     # JSON names the fields that are filled, so a null differs from an empty text
     row = F.sha2(F.to_json(F.struct(*[F.col(c) for c in raw.columns])), 256)
     kept = raw.filter(is_contract_key(F.col("contract_award_unique_key"))).select(
@@ -177,9 +176,13 @@ def award_versions(spark: SparkSession, data_dir: str) -> DataFrame:
         iso_timestamp_prefix("last_modified_date").alias("last_modified"),
         row.alias("_row"),
     ).filter(F.col("obligated").isNotNull() & F.col("end_date").isNotNull())
-    # exact repeats count once; only the digest of a row is shuffled
-    distinct_rows = kept.dropDuplicates(["award_key", "_row"])
-    return distinct_rows.groupBy("award_key").agg(
+    return kept.dropDuplicates(["award_key", "_row"])
+
+
+def award_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per award: distinct versions received, their modification span and end-date drift."""
+    versions = distinct_versions(read_award_raw_dir(spark, data_dir))
+    return versions.groupBy("award_key").agg(
         F.count(F.lit(1)).alias("n_versions"),
         F.min("last_modified").alias("first_modified"),
         F.max("last_modified").alias("last_modified"),
