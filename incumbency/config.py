@@ -66,13 +66,13 @@ class ModelConfig:
     min_level_rows: int = 50
     seed: int = 2027
     logistic_c: float = 0.5
-    gbt_max_iter: int = 300
+    gbt_max_iter: int = 3000
     gbt_step: float = 0.05
     gbt_max_depth: int = 5
     gbt_min_instances: int = 80
     gbt_subsample: float = 0.8
     # boosting stops once this many rounds bring no new lowest validation loss
-    gbt_patience: int = 25
+    gbt_patience: int = 150
     bootstrap_reps: int = 1000
     ece_bins: int = 10
     subgroup_min_rows: int = 100

@@ -1,6 +1,7 @@
 """Early-stopping rule of the boosted model on hand-written loss curves."""
 
-from incumbency.plans.model import rounds_to_keep
+from incumbency.plans import model
+from incumbency.plans.model import fit_boosted, rounds_to_keep
 
 
 def test_lowest_round_is_kept():
@@ -17,3 +18,22 @@ def test_scan_stops_after_patience():
 def test_flat_and_single_curves():
     assert rounds_to_keep([0.5, 0.5, 0.5], patience=1) == 1
     assert rounds_to_keep([0.4], patience=5) == 1
+
+
+def test_validation_loss_alone_ends_the_fit(spark, monkeypatch):
+    # made-up losses: they fall, rest for 100 rounds, and fall again until round 1100
+    curve = [2000 - min(i, 200) - max(i - 300, 0) for i in range(1100)] + [5000] * 5000
+
+    class Grown:
+        def __init__(self, stages):
+            self.rounds, self.stages = stages[-1].getMaxIter(), [self]
+
+        def fit(self, train):
+            return self
+
+        def evaluateEachIteration(self, valid):
+            return curve[:self.rounds]
+
+    monkeypatch.setattr(model, "Pipeline", Grown)
+    rows = spark.createDataFrame([(1.0, 0, False), (2.0, 1, True)], "a double, changed int, is_valid boolean")
+    assert fit_boosted(rows, ["a"]).rounds == 1100
