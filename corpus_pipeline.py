@@ -31,7 +31,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def keep_one_version(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return without(docs, near_groups(docs, percent=80))
+    return without(docs, near_groups(docs, percent=80, one_each=True))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -193,7 +193,7 @@ def _blocked(rows: DataFrame, group: list[str], blocks: Column, key: str) -> Dat
 
 
 def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
-                percent: int = 85, coordinates: int = 20) -> DataFrame:
+                percent: int = 85, coordinates: int = 20, one_each: bool = False) -> DataFrame:
     """One row per row of ``docs``: id, ``n_shingles``, ``component_id``, ``kept`` and the row's
     ``_text_key``.
 
@@ -202,6 +202,10 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     and no links; with fewer than ``width`` words the whole sequence is one shingle.
     ``component_id`` is the smallest id reachable by links. An empty table gives an empty
     result. Other columns of ``docs`` are not read.
+
+    ``kept`` marks the rows whose id is ``component_id``, and rows without an id. Where ids are
+    missing or repeated, that can be several rows of a component; with ``one_each`` it is the
+    first row of each by id (null ids last) and text key, and every row without shingles.
     """
     threshold = match_threshold(coordinates, percent)
     prefix = coordinates - threshold + 1
@@ -245,11 +249,22 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                                   F.col("node") == F.col("set_id"), "right").select(
         "set_id", F.coalesce("component", "set_id").alias("component"), "least_id"))
     least = top.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    named = top.join(least, "component").select(F.col("set_id").alias("own"), "component_id")
+    named = top.join(least, "component").select(F.col("set_id").alias("own"), "component",
+                                                "component_id")
     component = F.coalesce("component_id", "id")
-    return sketches.join(named, F.col("set_id") == F.col("own"), "left").select(
-        F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
-        F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"), TEXT_KEY)
+    kept = F.coalesce(component == F.col("id"), F.lit(True))
+    rows = sketches.join(named, F.col("set_id") == F.col("own"), "left")
+    if one_each:
+        # row numbers are stored: planned twice, rows could get other numbers
+        rows = materialize(rows.select("id", TEXT_KEY, "n_shingles", "component", "component_id",
+                                       F.monotonically_increasing_id().alias("row")))
+        order = F.struct(F.col("id").isNull().alias("no_id"), "id", TEXT_KEY, "row")
+        firsts = rows.filter("component IS NOT NULL").groupBy("component").agg(
+            F.min(order).alias("first")).select(F.col("first.row").alias("first_row"))
+        rows = rows.join(firsts, F.col("row") == F.col("first_row"), "left")
+        kept = F.col("component").isNull() | F.col("first_row").isNotNull()
+    return rows.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
+                       kept.alias("kept"), TEXT_KEY)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

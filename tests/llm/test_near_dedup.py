@@ -1,6 +1,7 @@
 import random
 import re
 
+from corpus_pipeline import keep_one_version
 from incumbency.llm import near_dedup
 from incumbency.operators.components import connected_components
 from incumbency.llm.near_dedup import match_threshold, near_groups
@@ -66,6 +67,16 @@ def test_blocks_lose_no_link(spark, monkeypatch):
     assert sorted(map(tuple, got.collect())) == expected(rows)
 
 
+def test_one_document_of_each_group_stays_in_the_pipeline(spark):
+    # made-up texts: near copies without ids, two versions under one id, a repeated row
+    a, b, c = (" ".join(f"{x}{i}" for i in range(100)) for x in "abc")
+    rows = [(None, a, 1), (None, a + " end", 2), (7, b, 3), (7, b + " end", 4), (7, c, 5), (8, c, 6),
+            (9, c + " end", 7), (7, c, 8), (None, "", 9), (None, None, 10)]
+    left = keep_one_version(spark, spark.createDataFrame(rows, SCHEMA).repartition(3), "").collect()
+    assert sorted((r.text or "")[:1] for r in left) == ["", "", "a", "b", "c"]
+    assert [r.doc_id for r in left if r.text and r.text[0] == "c"] == [7]
+
+
 def test_empty_table(spark):
     assert near_groups(spark.createDataFrame([], SCHEMA)).collect() == []
 
