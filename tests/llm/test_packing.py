@@ -55,6 +55,18 @@ def test_round_trip(spark):
     assert docs == {r[0]: tokenizer.encode(r[1] or "", add_special_tokens=False).ids + [0] for r in rows}
 
 
+def test_padding_does_not_grow_with_partitions(spark):
+    rows = [(i, "a b c " * (i % 90), 1, "x") for i in range(600)]  # made-up texts
+    pieces = packed_sequences(spark.createDataFrame(rows, SCHEMA).repartition(60),
+                              default_vocabulary("byte_bpe_50k.json")).collect()
+    ends, tokens = {}, sum(p.length for p in pieces)
+    for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset)):
+        assert ends.get(p.sequence_id, 0) == p.offset
+        ends[p.sequence_id] = p.offset + p.length
+    assert max(ends.values()) <= 1024
+    assert len(ends) * 1024 - tokens <= 0.02 * tokens + 1024
+
+
 def test_empty_table(spark):
     assert packed_sequences(spark.createDataFrame([], SCHEMA),
                             default_vocabulary("byte_bpe_50k.json")).collect() == []
