@@ -10,8 +10,11 @@
 3. Matches chain into families. Inside a family the full shingle sets are compared exactly, and
    the links that reach the wanted similarity are chained into components.
 
-Lists and families above a size are cut into blocks, and each pair of blocks is a group of its
-own: no group grows with the data, and no match between two blocks is lost.
+Lists above a size are cut into blocks, and each pair of blocks is a group of its own: no group
+grows with the data, and no match between two blocks is lost. Families above a size are cut into
+blocks, too, but their texts are long. They are compared inside their blocks first, then a few texts
+of each component across blocks. Only texts outside a family's largest component must then still
+meet all others; a link inside it would change nothing.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from incumbency.llm.rows import TEXT_KEY, text_key
@@ -34,6 +37,10 @@ from incumbency.sources.tables import read_table
 LIST_BLOCK = 8192
 FAMILY_BLOCK = 2048
 FAMILY_BLOCK_SHINGLES = 2_000_000
+LEADERS = 16  # texts of a component that stand for it while components of blocks are joined
+#: Bits of the map of texts in families: at most 8 MB, whatever the size of the table.
+MAP_BITS = 1 << 26
+MAP_BUCKET = 1 << 15  # bits in one value of Spark's bitmap functions
 
 
 def match_threshold(coordinates: int, percent: int, missed: float = 1e-5) -> int:
@@ -184,7 +191,7 @@ def _links(width: int, percent: int):
     return run
 
 
-def _blocked(rows: DataFrame, group: list[str], blocks: Column, key: str) -> DataFrame:
+def _blocked(rows: DataFrame, blocks: Column, key: str) -> DataFrame:
     """``rows`` with ``lo`` and ``hi``: each row once for each pair of blocks its own is in."""
     own = F.pmod(F.xxhash64(key), blocks)
     other = rows.withColumn("_own", own).withColumn("_other", F.explode(
@@ -192,6 +199,60 @@ def _blocked(rows: DataFrame, group: list[str], blocks: Column, key: str) -> Dat
     return other.withColumns({"lo": F.least("_own", "_other"), "hi": F.greatest("_own", "_other")})
 
 
+def _probably_in(texts: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """``texts`` without most rows whose ``key`` no member has.
+
+    Members set one bit each in a map of a fixed size, which every task gets. So only texts that may
+    be wanted are shuffled, at any size of the table.
+    """
+    def placed(df: DataFrame) -> DataFrame:
+        bit = F.pmod(F.col(key), F.lit(MAP_BITS))
+        return df.withColumn("_bucket", F.floor(bit / MAP_BUCKET)).withColumn("_bit", bit % MAP_BUCKET)
+
+    bits = placed(members.select(key)).groupBy("_bucket").agg(F.bitmap_construct_agg("_bit").alias("_map"))
+    byte = F.conv(F.hex(F.substring(F.col("_map"), (F.col("_bit") / 8).cast("int") + 1, F.lit(1))), 16, 10)
+    is_set = byte.cast("int").bitwiseAND(F.pow(F.lit(2), F.col("_bit") % 8).cast("int")) != 0
+    return placed(texts).join(F.broadcast(bits), "_bucket").filter(is_set).drop("_bucket", "_bit", "_map")
+
+
+def _joined_blocks(texts: DataFrame, inside: DataFrame, confirm) -> DataFrame:
+    """Links (a, b) that join the blocks of large families.
+
+    ``texts`` (family, block, blocks, set_id, text) hold families of several blocks, ``inside`` the
+    links found within blocks.
+    """
+    def components(links: DataFrame) -> DataFrame:
+        found = connected_components(links).withColumnRenamed("node", "set_id")
+        return materialize(texts.drop("text").join(found, "set_id", "left").withColumn(
+            "component", F.coalesce("component", "set_id")))
+
+    def chosen(rows: DataFrame) -> DataFrame:
+        return texts.join(rows.select("set_id"), "set_id", "left_semi")
+
+    turn = Window.partitionBy("family", "block", "component").orderBy("set_id")
+    leaders = components(inside).withColumn("n", F.row_number().over(turn)).filter(F.col("n") <= LEADERS)
+    parts = leaders.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / FAMILY_BLOCK).alias("parts"))
+    group = ["family", "lo", "hi"]
+    between = _blocked(chosen(leaders).join(parts, "family"), F.col("parts"), "set_id")
+    between = materialize(between.select(*group, "set_id", "text").groupBy(*group).applyInArrow(
+        confirm, "a binary, b binary"))
+
+    known = components(inside.unionByName(between))
+    sizes = known.groupBy("family", "component").count()
+    main = sizes.groupBy("family").agg(F.max_by("component", F.struct("count", "component")).alias("component"))
+    rest = chosen(known.join(main, ["family", "component"], "left_anti"))
+    # a text outside the main component meets each block, as part of a group of such texts
+    parts = rest.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / FAMILY_BLOCK).alias("parts"))
+    every_block = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
+    every_part = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))
+    left = rest.join(parts, "family").withColumn("part", F.pmod(F.xxhash64("set_id"), "parts")).withColumn(
+        "block", every_block)
+    right = texts.join(parts, "family").withColumn("part", every_part)
+    group = ["family", "block", "part"]
+    last = left.select(*group, "set_id", "text").unionByName(right.select(*group, "set_id", "text"))
+    return between.unionByName(last.groupBy(*group).applyInArrow(confirm, "a binary, b binary"))
+
+
 def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
                 percent: int = 85, coordinates: int = 20, one_each: bool = False) -> DataFrame:
     """One row per row of ``docs``: id, ``n_shingles``, ``component_id``, ``kept`` and the row's
@@ -223,7 +284,7 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     lists = ["coordinate", "value"]
     lengths = posts.groupBy(*lists).count().filter("count > 1")
     hot = F.ceil(F.col("count") / LIST_BLOCK)
-    blocked = _blocked(posts.join(lengths, lists), lists, hot, "set_id")
+    blocked = _blocked(posts.join(lengths, lists), hot, "set_id")
     groups = blocked.groupBy(*lists, "lo", "hi").agg(
         F.collect_list(F.struct("set_id", "signature")).alias("members")).select("members")
     matches = groups.mapInArrow(_matches(coordinates, threshold), "a binary, b binary").distinct()
@@ -237,12 +298,15 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.ceil(F.greatest(F.count(F.lit(1)) / FAMILY_BLOCK,
                           F.sum("n_shingles") / FAMILY_BLOCK_SHINGLES)).alias("blocks"))
     members = materialize(members.join(sizes, "family")).withColumnRenamed(TEXT_KEY, "doc_key")
-    found = texts.join(members, texts["id"].eqNullSafe(members["doc"])
-                       & (texts[TEXT_KEY] == members["doc_key"])).select(
-        "family", "blocks", "set_id", "text")
-    links = _blocked(found, ["family"], F.col("blocks"), "set_id").select(
-        "family", "lo", "hi", "set_id", "text").groupBy("family", "lo", "hi").applyInArrow(
-        _links(width, percent), "a binary, b binary")
+    asked = _probably_in(texts, members.withColumnRenamed("doc_key", TEXT_KEY), TEXT_KEY)
+    found = asked.join(members, asked["id"].eqNullSafe(members["doc"])
+                       & (asked[TEXT_KEY] == members["doc_key"])).select(
+        "family", F.pmod(F.xxhash64("set_id"), "blocks").alias("block"), "blocks", "set_id", "text")
+    confirm = _links(width, percent)
+    links = materialize(found.select("family", "block", "set_id", "text").groupBy("family", "block").applyInArrow(
+        confirm, "a binary, b binary"))
+    if not members.filter("blocks > 1").isEmpty():
+        links = links.unionByName(_joined_blocks(materialize(found.filter("blocks > 1")), links, confirm))
     linked = connected_components(links)
 
     top = materialize(linked.join(classes.select("set_id", "least_id"),

@@ -62,11 +62,23 @@ def test_components_equal_brute_force(spark):
 def test_blocks_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "LIST_BLOCK", 5)
     monkeypatch.setattr(near_dedup, "FAMILY_BLOCK", 4)
+    monkeypatch.setattr(near_dedup, "LEADERS", 1)
+    monkeypatch.setattr(near_dedup, "MAP_BITS", 1 << 16)
     rows = made_up_rows()
     got = near_groups(spark.createDataFrame(rows, SCHEMA)).drop("_text_key")
     assert sorted(map(tuple, got.collect())) == expected(rows)
 
 
+def test_a_family_of_many_blocks_is_one_component(spark, monkeypatch):
+    """Texts of one made-up template: each changes one word of it, and some differ in too many."""
+    monkeypatch.setattr(near_dedup, "FAMILY_BLOCK", 20)
+    template = [f"t{i}" for i in range(200)]
+    rows = [(i, " ".join([*template[:i], f"own{i}", *template[i + 1:]]), 1) for i in range(150)]
+    rows += [(1000 + i, " ".join([*(f"x{i}y{j}" for j in range(12 + i)), *template[20 + i:]]), 1) for i in range(12)]
+    got = near_groups(spark.createDataFrame(rows, SCHEMA).repartition(4)).drop("_text_key")
+    assert sorted(map(tuple, got.collect())) == expected(rows)
+
+
 def test_one_document_of_each_group_stays_in_the_pipeline(spark):
     # made-up texts: near copies without ids, two versions under one id, a repeated row
     a, b, c = (" ".join(f"{x}{i}" for i in range(100)) for x in "abc")
