@@ -46,6 +46,16 @@ def _word_cuts(data: np.ndarray) -> np.ndarray:
     return cut
 
 
+def _inside(data: np.ndarray, strings: list[bytes]) -> Iterator[slice]:
+    """The places inside each occurrence of one of ``strings``."""
+    text = data.tobytes()
+    for string in strings:
+        at = text.find(string)
+        while at >= 0:
+            yield slice(at + 1, at + len(string))
+            at = text.find(string, at + 1)
+
+
 def default_vocabulary(name: str) -> str:
     """A vocabulary file in the folder that the environment names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -53,19 +63,20 @@ def default_vocabulary(name: str) -> str:
 
 @lru_cache(maxsize=4)
 def _tokenizer(path: str):
-    """The tokenizer, and whether a space before a word always starts a new piece for it."""
+    """The tokenizer, whether a space before a word always starts a new piece for it, and its control
+    strings, which have one id each also inside a text."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # control strings inside a text are ordinary text
     kind = json.loads(tokenizer.to_str())["pre_tokenizer"] or {}
     steps = kind.get("pretokenizers", [kind])
     words = (steps[0].get("type") == "ByteLevel" and steps[0].get("use_regex")
              and not steps[0].get("add_prefix_space")) or (
         steps[0].get("type") == "Split" and steps[0].get("behavior") == "Removed"
         and steps[0].get("invert") and r"[^\s" in steps[0]["pattern"].get("Regex", ""))
-    return tokenizer, bool(words)
+    control = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
+    return tokenizer, bool(words), control
 
 
 class _Pieces:
@@ -99,9 +110,11 @@ def encode(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _encode_part(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
-    tokenizer, words = _tokenizer(path)
+    tokenizer, words, control = _tokenizer(path)
     data, offsets = text_bytes(texts)
     cut = _word_cuts(data) if words and len(data) > 2 else np.zeros(len(data) + 1, bool)
+    for inner in _inside(data, control):
+        cut[inner] = False
     cut[offsets] = True
     bounds = np.flatnonzero(cut)
     pieces = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1,

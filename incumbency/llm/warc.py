@@ -11,6 +11,7 @@ import base64
 import hashlib
 import zlib
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,13 +31,13 @@ def digest(data: bytes) -> str:
 
 
 def record_bytes(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None,
-                 revisit: bool) -> bytes:
-    """One record as a gzip member."""
+                 revisit: bool, date: str) -> bytes:
+    """One record as a gzip member; ``date`` as ``YYYY-MM-DDThh:mm:ssZ``."""
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     block = http if revisit else http + payload
     head = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}",
             f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
-            "WARC-Target-URI: " + " ".join((url or "").split()),
+            f"WARC-Date: {date}", "WARC-Target-URI: " + " ".join((url or "").split()),
             f"WARC-Payload-Digest: sha1:{digest(payload)}", f"WARC-Block-Digest: sha1:{digest(block)}",
             "Content-Type: application/http;msgtype=response", f"Content-Length: {len(block)}"]
     if revisit:
@@ -74,7 +75,7 @@ def parse(record: bytes) -> tuple[dict[str, str], bytes]:
     return fields, block
 
 
-def _write(folder: str):
+def _write(folder: str, date: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path, file, n = None, None, 0
         for batch in batches:
@@ -82,7 +83,7 @@ def _write(folder: str):
                 path, file = create(folder, ".warc.gz")
             for i in range(len(batch)):
                 page_id, url, html, refers_to, revisit = (c[i].as_py() for c in batch.columns)
-                file.write(record_bytes(page_id, url, html.encode(), refers_to, revisit))
+                file.write(record_bytes(page_id, url, html.encode(), refers_to, revisit, date))
                 n += 1
         if file is not None:
             file.close()
@@ -97,9 +98,10 @@ def write_archives(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     Of pages with equal payloads of at least ``least_bytes`` bytes, the one with the smallest
     page_id (then url) is a response and the others revisit it; all other pages are responses.
     A null payload is empty, a null url is written as empty, null page_ids come last. Rows that
-    repeat page_id, url and payload are one response and revisits of it. An empty table gives no
-    archive. Other columns are not read.
+    repeat page_id, url and payload are one response and revisits of it. Records are dated with the
+    time of the call. An empty table gives no archive. Other columns are not read.
     """
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = F.coalesce("html", F.lit(""))
     own = F.struct(F.col("page_id").isNull(), F.col("page_id").cast("bigint").alias("page_id"),
                    F.coalesce("url", F.lit("")).alias("url"))
@@ -115,7 +117,7 @@ def write_archives(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     revisit = F.col("first").isNotNull() & ((F.col("own") != F.col("first")) | (F.col("nth") > 1))
     records = joined.select("own.page_id", "own.url", "html", F.col("first.page_id").alias("refers_to"),
                             F.coalesce(revisit, F.lit(False)).alias("revisit"))
-    return materialize(records.mapInArrow(_write(new_folder(pages.sparkSession, "archives")),
+    return materialize(records.mapInArrow(_write(new_folder(pages.sparkSession, "archives"), date),
                                           "path string, records long"))
 
 

@@ -19,7 +19,6 @@ def test_ids_equal_the_tokenizer(name):
     import pyarrow as pa
     path = default_vocabulary(name)
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     ids, offsets = encode(pa.array(TEXTS), path)
     for i, text in enumerate(TEXTS):
         assert ids[offsets[i]:offsets[i + 1]].tolist() == tokenizer.encode(
@@ -44,7 +43,6 @@ def test_every_token_is_in_one_place_with_little_padding(lengths):
 def test_round_trip(spark):
     path = default_vocabulary("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     rows = [(i, t, 1, "x") for i, t in enumerate(TEXTS)] + [(None, "no id", 1, "x")]
     pieces = packed_sequences(spark.createDataFrame(rows, SCHEMA).repartition(3), path).collect()
     docs = {}

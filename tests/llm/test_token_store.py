@@ -29,7 +29,10 @@ def test_documents_round_trip_in_id_order(spark):
     path = default_vocabulary("word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
     rows = [((i * 37) % 101, "some words " * (i % 9), 1, "x") for i in range(101)] + [
-        (None, None, 1, "x"), (7, "again", 1, "x"), (7, "again", 1, "x"), (500, "long " * 40_000, 1, "x")]
+        (None, None, 1, "x"), (7, "again", 1, "x"), (7, "again", 1, "x"), (500, "long " * 40_000, 1, "x"),
+        # made-up texts with control strings of the vocabulary, also cut short and run together
+        (501, "a<|endoftext|>b <|startoftext|> c<|endoftext|><|endoftext|>\n<|endoftext|", 1, "x"),
+        (502, "<|endof\ntext|> x<|end<|endoftext|>oftext|>", 1, "x")]
     got = read_tokens(write_tokens(spark.createDataFrame(rows, SCHEMA).repartition(5), path)).collect()
     want, start = [], 0
     for i, text in sorted(((r[0], r[1] or "") for r in rows), key=lambda r: (r[0] is not None, r)):

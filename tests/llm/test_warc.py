@@ -41,8 +41,9 @@ def test_small_payloads_can_all_be_responses(spark):
 
 
 def test_reader_is_incremental_and_checks_records():
-    raw = b"".join(record_bytes(i, "u", b"page %d" % i, None, False) for i in range(5))
+    raw = b"".join(record_bytes(i, "u", b"page %d" % i, None, False, "2026-12-18T00:00:00Z") for i in range(5))
     assert gzip.decompress(raw).count(b"WARC/1.1\r\n") == 5
+    assert all(parse(m)[0]["warc-date"] == "2026-12-18T00:00:00Z" for m in members(io.BytesIO(raw)))
     assert [parse(m)[1][-6:] for m in members(io.BytesIO(raw), chunk=7)] == [b"page %d" % i for i in range(5)]
     with pytest.raises(ValueError):
         list(members(io.BytesIO(raw[:-5])))
