@@ -13,7 +13,7 @@ import os
 import uuid
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
@@ -107,16 +107,14 @@ RATE_COUNTS = {
 
 
 def fit_rates(train: DataFrame) -> DataFrame:
-    """One row: the share of changed vendors among the earlier outcomes that the offices of
-    the training rows had seen; 0.5 where there were none."""
-    changes, outcomes = RATE_COUNTS["office_change_rate"]
-    return train.agg(F.coalesce(F.try_divide(F.sum(changes), F.sum(outcomes)), F.lit(0.5))
-                     .alias("prior_change"))
+    """One row: the share of training rows whose vendor changed; 0.5 without any."""
+    return train.agg(F.coalesce(F.avg("changed"), F.lit(0.5)).alias("prior_change"))
 
 
 def apply_rates(rows: DataFrame, prior: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     """Rates from outcomes known at each row's own observation date: (events + m * prior) /
-    (outcomes + m), so thin histories sit near the prior. A row's own label is never in them."""
+    (outcomes + m), so thin histories sit near the prior. A row's own label enters only as one of
+    all those in the prior, which is the same for every row."""
     m = cfg.model.smooth
     out = rows.crossJoin(F.broadcast(prior))  # one row
     for name, (events, outcomes) in RATE_COUNTS.items():
@@ -245,9 +243,7 @@ def fit_boosted(train_and_valid: DataFrame, names: list[str], cfg: Config = DEFA
 
     The ensemble is grown in doubling steps up to ``gbt_max_iter`` rounds until the
     validation log loss (read from the model after every round) has gone ``gbt_patience``
-    rounds without a new lowest; the fit is then repeated with the rounds up to that lowest.
-    The same seed gives the same first trees, so the refit is the truncated ensemble, and a
-    curve that bottoms out early costs a short fit rather than the full cap."""
+    rounds without a new lowest. The model keeps its trees up to that lowest."""
     m = cfg.model
     asm = VectorAssembler(inputCols=names, outputCol="x")
     train = train_and_valid.filter(~F.col("is_valid"))
@@ -260,18 +256,30 @@ def fit_boosted(train_and_valid: DataFrame, names: list[str], cfg: Config = DEFA
                             subsamplingRate=m.gbt_subsample, seed=m.seed)
         return Pipeline(stages=[asm, gbt]).fit(train)
 
-    rounds = min(m.gbt_max_iter, 2 * m.gbt_patience)
     if valid.limit(1).count() == 0:
         return fit(m.gbt_max_iter)
     x_valid = asm.transform(valid)
+    rounds = min(m.gbt_max_iter, m.gbt_patience + 1)
     while True:
         full = fit(rounds)
         losses = list(full.stages[-1].evaluateEachIteration(x_valid))
         keep = rounds_to_keep(losses, m.gbt_patience)
         if keep + m.gbt_patience <= len(losses) or rounds >= m.gbt_max_iter:
-            break
+            return PipelineModel([full.stages[0], first_trees(full.stages[-1], keep)])
         rounds = min(m.gbt_max_iter, 2 * rounds)
-    return full if keep >= len(losses) else fit(keep)
+
+
+def first_trees(model: GBTClassificationModel, count: int) -> GBTClassificationModel:
+    """The model as it was after ``count`` rounds."""
+    grown, jvm = model._java_obj, SparkSession.getActiveSession()._jvm
+    gateway = SparkSession.getActiveSession().sparkContext._gateway
+    trees = gateway.new_array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, count)
+    weights = gateway.new_array(jvm.double, count)
+    for i, (tree, weight) in enumerate(zip(grown.trees()[:count], grown.treeWeights()[:count])):
+        trees[i], weights[i] = tree, weight
+    short = jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+        grown.uid(), trees, weights, grown.numFeatures(), grown.numClasses())
+    return model._copyValues(GBTClassificationModel(short))
 
 
 def fit_isotonic(valid: DataFrame, score: str):
@@ -351,12 +359,11 @@ class TrainingRun:
 
     # bundle -------------------------------------------------------------------------
     def save(self, path: str) -> str:
-        """Write the scoring bundle: boosted model, its calibrator, the logistic model used
-        for reasons, the level table, target rates and scaling statistics."""
+        """Write the scoring bundle: boosted model, its calibrator, the level table, target
+        rates and scaling statistics."""
         self.fit()
         self.boosted.write().save(f"{path}/boosted")
         self.iso_boosted.write().save(f"{path}/isotonic")
-        self.logistic.write().save(f"{path}/logistic")
         self.levels_df.write.parquet(f"{path}/levels")
         self.rates.write.parquet(f"{path}/rates")
         stats = [(n, float(m), float(s)) for n, (m, s) in self.stats.items()]

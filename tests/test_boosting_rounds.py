@@ -35,5 +35,7 @@ def test_validation_loss_alone_ends_the_fit(spark, monkeypatch):
             return curve[:self.rounds]
 
     monkeypatch.setattr(model, "Pipeline", Grown)
+    monkeypatch.setattr(model, "PipelineModel", lambda stages: stages[-1])
+    monkeypatch.setattr(model, "first_trees", lambda grown, count: count)
     rows = spark.createDataFrame([(1.0, 0, False), (2.0, 1, True)], "a double, changed int, is_valid boolean")
-    assert fit_boosted(rows, ["a"]).rounds == 1100
+    assert fit_boosted(rows, ["a"]) == 1100

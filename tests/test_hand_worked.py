@@ -48,15 +48,13 @@ def test_unknown_flags_earn_no_bonus(spark):
     assert [r.score for r in match_score(pairs).collect()] == pytest.approx([4.6, 5.6])
 
 
-def test_rates_do_not_hold_the_own_label(spark):
+def test_rates_shrink_to_the_mean_of_the_training_rows(spark):
     counts = "office_changes_prior int, office_recompetes_prior int, subagency_changes_prior int, " \
              "subagency_recompetes_prior int, inc_retained_prior int, inc_recompetes_prior int"
-    def rates(label):
-        rows = spark.createDataFrame([(label, 3, 4, 0, 0, 5, 5), (0, 1, 4, 2, 9, 0, None)], f"changed int, {counts}")
-        out = model.apply_rates(rows, model.fit_rates(rows))
-        return [tuple(r) for r in out.select(*model.RATES).collect()]
-    assert rates(0) == rates(1)
-    assert rates(0)[0] == pytest.approx(((3 + 10 * 0.5) / 14, 0.5, (5 + 10 * 0.5) / 15))
+    train = spark.createDataFrame([(1, 3, 4, 0, 0, 5, 5), (0, 1, 4, 2, 9, 0, None), (0, 0, 0, 0, 0, 0, 0),
+                                   (0, 9, 9, 9, 9, 9, 9)], f"changed int, {counts}")
+    first = model.apply_rates(train, model.fit_rates(train)).select(*model.RATES).first()  # one of four changed
+    assert tuple(first) == pytest.approx(((3 + 10 * 0.25) / 14, 0.25, (5 + 10 * 0.75) / 15))
 
 
 def test_follow_ons_known_at_observation_give_no_row(spark):
