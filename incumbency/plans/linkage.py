@@ -1,8 +1,8 @@
 """Record linkage of ended contracts to their follow-on awards, blind to vendor identity.
 
-Descriptions are compared by TF-IDF cosine computed as a sparse product by joins: each
-document is a long table of (doc, term, weight); the cosine of a candidate pair is the sum
-of weight products over the terms the two documents share, joined only for listed pairs.
+Descriptions are compared by TF-IDF cosine: each document is packed into one row of term
+numbers and weights, and the cosine of a listed candidate pair is the sum of weight products
+over the terms that its two documents share.
 Eligible candidates are scored on requirement similarity, the best one per predecessor is
 the follow-on, and only then is vendor identity read to label the outcome.
 """
@@ -83,15 +83,28 @@ def description_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     return tfidf(pair_documents(cands, awards))
 
 
+def packed(weights: DataFrame) -> DataFrame:
+    """One row per document: ``terms``, 64-bit numbers of its terms, and their ``weights``."""
+    terms = F.collect_list(F.struct(F.xxhash64("term").alias("term"), "weight"))
+    return weights.groupBy("doc_id").agg(terms.alias("t")).select(
+        "doc_id", F.col("t.term").alias("terms"), F.col("t.weight").alias("weights"))
+
+
 def with_cosine(cands: DataFrame, weights: DataFrame) -> DataFrame:
-    """Candidate pairs plus ``desc_cosine`` (0 when the descriptions share no term)."""
-    a = weights.select(F.col("doc_id").alias("pred_key"), "term", F.col("weight").alias("wa"))
-    b = weights.select(F.col("doc_id").alias("succ_key"), "term", F.col("weight").alias("wb"))
-    dots = (cands.select("pred_key", "succ_key").join(a, "pred_key")
-            .join(b, ["succ_key", "term"])
-            .groupBy("pred_key", "succ_key").agg(F.sum(F.col("wa") * F.col("wb")).alias("dot")))
-    return (cands.join(dots, ["pred_key", "succ_key"], "left")
-            .withColumn("desc_cosine", F.coalesce(F.col("dot"), F.lit(0.0))).drop("dot"))
+    """Candidate pairs plus ``desc_cosine`` (0 when the descriptions share no term). A pair stays one
+    row: both documents come to it whole and are multiplied there."""
+    docs = materialize(packed(weights))
+
+    def side(key: str, name: str) -> DataFrame:
+        return docs.select(F.col("doc_id").alias(key), F.struct("terms", "weights").alias(name))
+
+    def weight(name: str, term: F.Column) -> F.Column:
+        return F.get(F.col(f"{name}.weights"), F.array_position(F.col(f"{name}.terms"), term).cast("int") - 1)
+
+    shared = F.array_intersect("_a.terms", "_b.terms")
+    dot = F.aggregate(shared, F.lit(0.0), lambda total, term: total + weight("_a", term) * weight("_b", term))
+    return (cands.join(side("pred_key", "_a"), "pred_key", "left").join(side("succ_key", "_b"), "succ_key", "left")
+            .withColumn("desc_cosine", F.coalesce(dot, F.lit(0.0))).drop("_a", "_b"))
 
 
 def pair_cosine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ as null. The other inputs are small feeds read as stored.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,20 +71,28 @@ def read_award_raw(spark: SparkSession, *paths: str) -> DataFrame:
 def read_award_csv(spark: SparkSession, *paths: str) -> DataFrame:
     """Raw award versions from the CSV export: every column text, only empty text is null.
 
-    Columns outside the keep-list are dropped and missing ones added as null, so the result
-    has the same shape as :func:`read_award_raw`.
+    Each file is read by its own header, so files may order their columns differently. Columns
+    outside the keep-list are dropped and missing ones read as null; the result has the same shape
+    as :func:`read_award_raw`. Raises when no path matches.
     """
-    raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("multiLine", True).option("escape", '"').csv(list(paths)))
-    cols = []
-    for c in AWARD_RAW_COLUMNS:
-        if c in raw.columns:
-            cols.append(F.when(F.col(c) != "", F.col(c)).alias(c))
-        else:
-            cols.append(F.lit(None).cast("string").alias(c))
-    fy = (F.col("source_fy_signed").try_cast("bigint") if "source_fy_signed" in raw.columns
-          else F.lit(None).cast("bigint"))
-    return raw.select(*cols, fy.alias("source_fy_signed"))
+    def csv(files: list[str]) -> DataFrame:
+        return (spark.read.option("header", True).option("inferSchema", False)
+                .option("multiLine", True).option("escape", '"').csv(files))
+
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for row in listed.select("path").filter("length > 0").toLocalIterator():  # contents aren't read
+        by_header.setdefault(tuple(csv([row.path]).columns), []).append(row.path)
+    if not by_header:
+        raise FileNotFoundError(f"no raw award files match {paths}")
+
+    def kept(raw: DataFrame) -> DataFrame:
+        cols = [F.when(F.col(c) != "", F.col(c)).alias(c) if c in raw.columns
+                else F.lit(None).cast("string").alias(c) for c in AWARD_RAW_COLUMNS]
+        year = F.col("source_fy_signed") if "source_fy_signed" in raw.columns else F.lit(None)
+        return raw.select(*cols, year.try_cast("bigint").alias("source_fy_signed"))
+
+    return reduce(DataFrame.unionByName, [kept(csv(files)) for files in by_header.values()])
 
 
 def read_award_raw_dir(spark: SparkSession, data_dir: str) -> DataFrame:
