@@ -6,6 +6,8 @@ vendor directory, size bands, agency levels, office workload and fiscal-year sli
 
 from __future__ import annotations
 
+import logging
+
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -147,8 +149,12 @@ def stored_awards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def award_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed award table: one row per contract award, newest version winning. The full table is
-    written as ``awards-<id>`` to the checkpoint folder."""
-    return materialize(awards_from_dir(spark, data_dir), "awards").select(*INGEST_COLUMNS)
+    written as ``awards-<id>`` to the checkpoint folder. How many rows and vendors it has and which
+    base dates it spans is logged and written beside it as ``awards-report-<id>``."""
+    awards = materialize(awards_from_dir(spark, data_dir), "awards")
+    report = materialize(award_summary(awards), "awards-report", "json")  # reads two stored columns
+    logging.getLogger(__name__).info("awards loaded: %s", report.first().asDict())
+    return awards.select(*INGEST_COLUMNS)
 
 
 def award_summary(awards: DataFrame) -> DataFrame:

@@ -61,15 +61,18 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return path
 
 
-def materialize(df, name: str = "stored"):
-    """Write ``df`` as a Parquet table ``name-<id>`` under the session's checkpoint folder and read
-    it back.
+def materialize(df, name: str = "stored", kind: str = "parquet"):
+    """Write ``df`` as a table ``name-<id>`` of format ``kind`` under the session's checkpoint folder
+    and read it back. Unnamed copies of one session lie together in ``copies-<application id>``.
 
     Used where one table feeds many joins: the optimizer then plans against a short
     lineage, later reads prune columns and push filters into the stored copy, and a lost
     executor recomputes from the written files rather than from the raw scan.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    folder = checkpoint_dir(spark).rstrip("/")
+    if name == "stored":
+        folder += f"/copies-{spark.sparkContext.applicationId}"
+    path = f"{folder}/{name}-{uuid.uuid4().hex}"
+    df.write.format(kind).save(path)
+    return spark.read.format(kind).schema(df.schema).load(path) if kind != "parquet" else spark.read.parquet(path)

@@ -6,7 +6,7 @@ import os
 import pytest
 
 from incumbency.config import DEFAULT
-from incumbency.plans.awards import award_load_summary, build_awards, load_awards
+from incumbency.plans.awards import award_ingest, award_load_summary, build_awards, load_awards
 from incumbency.plans.watchlist import assert_not_shrunk
 from incumbency.sources.tables import read_award_raw_dir
 
@@ -38,3 +38,12 @@ def test_shrunken_list_stops_the_run():
     for n in (171, 0):
         with pytest.raises(RuntimeError):
             assert_not_shrunk(n, 1000)
+
+
+def test_ingest_reports_what_it_loaded(spark, data_root, caplog):
+    caplog.set_level("INFO", "incumbency.plans.awards")
+    rows = award_ingest(spark, os.path.join(data_root, "sf0.001")).collect()
+    dates = [r.base_date for r in rows if r.base_date]
+    want = {"n_awards": len(rows), "first_base_date": min(dates), "last_base_date": max(dates),
+            "n_vendors": len({r.vendor_id for r in rows})}
+    assert str(want) in caplog.text
