@@ -15,7 +15,7 @@ All other conditions stay residual predicates of the same joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incumbency.config import DEFAULT, Config
@@ -65,16 +65,22 @@ PAIR_FIELDS = ["award_key", "piid", "parent_piid", "office_code", "base_date", "
                "vendor_id", "recipient_uei", "vendor_name_norm"]
 
 
-def pairs(preds: DataFrame, awards: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
-    """Candidate (predecessor, successor) pairs with their comparison flags."""
+def pairs(preds: DataFrame, awards: DataFrame, cfg: Config = DEFAULT, place: str = "office_code",
+          keep: Column | None = None, more: dict[str, Column] | None = None) -> DataFrame:
+    """Candidate (predecessor, successor) pairs with their comparison flags.
+
+    Both awards have the same ``place``. A condition ``keep`` is tested inside the join, so pairs that
+    fail it are never written or shuffled, and ``more`` adds columns. Both name the columns of the
+    predecessor ``p_...`` and those of the successor ``s_...``."""
     s_cfg = cfg.scope
     w = s_cfg.block_days
-    p = preds.select(*[F.col(c).alias("p_" + c) for c in PAIR_FIELDS])
+    fields = PAIR_FIELDS if keep is None else preds.columns
+    p = preds.select(*[F.col(c).alias("p_" + c) for c in fields])
     lo = F.floor(F.date_diff(F.date_sub("p_end_date", s_cfg.succ_days_before_end), _epoch()) / w)
     hi = F.floor(F.date_diff(F.date_add("p_end_date", s_cfg.succ_days_after_end), _epoch()) / w)
     p = p.withColumn("p_bucket", F.explode(F.sequence(lo.cast("bigint"), hi.cast("bigint"))))
-    s = (awards.select(*[F.col(c).alias("s_" + c) for c in PAIR_FIELDS])
-         .filter(F.col("s_base_date").isNotNull() & F.col("s_office_code").isNotNull())
+    s = (awards.select(*[F.col(c).alias("s_" + c) for c in fields if c in awards.columns])
+         .filter(F.col("s_base_date").isNotNull() & F.col(f"s_{place}").isNotNull())
          .withColumn("s_bucket", F.floor(F.date_diff("s_base_date", _epoch()) / w).cast("bigint")))
 
     logratio = F.log(_size("s_") / _size("p_"))
@@ -88,10 +94,12 @@ def pairs(preds: DataFrame, awards: DataFrame, cfg: Config = DEFAULT) -> DataFra
         & ~F.coalesce(F.col("s_parent_piid") == F.col("p_piid"), F.lit(False))
         & (F.abs(logratio) <= F.lit(s_cfg.max_abs_log_size_ratio))
     )
-    same_office = F.col("s_office_code") == F.col("p_office_code")
+    if keep is not None:
+        residual &= keep
+    same_place = F.col(f"s_{place}") == F.col(f"p_{place}")
     same_bucket = F.col("s_bucket") == F.col("p_bucket")
-    by_class = s.join(p, same_office & same_bucket & (F.col("s_psc") == F.col("p_psc")) & residual)
-    by_industry = s.join(p, same_office & same_bucket & (F.col("s_naics") == F.col("p_naics"))
+    by_class = s.join(p, same_place & same_bucket & (F.col("s_psc") == F.col("p_psc")) & residual)
+    by_industry = s.join(p, same_place & same_bucket & (F.col("s_naics") == F.col("p_naics"))
                          & ~F.coalesce(F.col("s_psc") == F.col("p_psc"), F.lit(False)) & residual)
     both = by_class.unionByName(by_industry)
     same_vendor = (
@@ -111,6 +119,7 @@ def pairs(preds: DataFrame, awards: DataFrame, cfg: Config = DEFAULT) -> DataFra
         F.coalesce(F.col("s_pop_state") != F.col("p_pop_state"), F.lit(False)).alias("pop_conflict"),
         logratio.alias("size_logratio"),
         same_vendor.alias("same_vendor"),
+        *[c.alias(name) for name, c in (more or {}).items()],
     )
 
 

@@ -90,6 +90,15 @@ def packed(weights: DataFrame) -> DataFrame:
         "doc_id", F.col("t.term").alias("terms"), F.col("t.weight").alias("weights"))
 
 
+def dot_product(a: str, b: str) -> F.Column:
+    """Sum of weight products over the terms that two packed documents share; null without one."""
+    def weight(name: str, term: F.Column) -> F.Column:
+        return F.get(F.col(f"{name}.weights"), F.array_position(F.col(f"{name}.terms"), term).cast("int") - 1)
+
+    return F.aggregate(F.array_intersect(f"{a}.terms", f"{b}.terms"), F.lit(0.0),
+                       lambda total, term: total + weight(a, term) * weight(b, term))
+
+
 def with_cosine(cands: DataFrame, weights: DataFrame) -> DataFrame:
     """Candidate pairs plus ``desc_cosine`` (0 when the descriptions share no term). A pair stays one
     row: both documents come to it whole and are multiplied there."""
@@ -98,13 +107,8 @@ def with_cosine(cands: DataFrame, weights: DataFrame) -> DataFrame:
     def side(key: str, name: str) -> DataFrame:
         return docs.select(F.col("doc_id").alias(key), F.struct("terms", "weights").alias(name))
 
-    def weight(name: str, term: F.Column) -> F.Column:
-        return F.get(F.col(f"{name}.weights"), F.array_position(F.col(f"{name}.terms"), term).cast("int") - 1)
-
-    shared = F.array_intersect("_a.terms", "_b.terms")
-    dot = F.aggregate(shared, F.lit(0.0), lambda total, term: total + weight("_a", term) * weight("_b", term))
     return (cands.join(side("pred_key", "_a"), "pred_key", "left").join(side("succ_key", "_b"), "succ_key", "left")
-            .withColumn("desc_cosine", F.coalesce(dot, F.lit(0.0))).drop("_a", "_b"))
+            .withColumn("desc_cosine", F.coalesce(dot_product("_a", "_b"), F.lit(0.0))).drop("_a", "_b"))
 
 
 def pair_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,12 +189,20 @@ def label_outcomes(preds: DataFrame, picks: DataFrame, cfg: Config = DEFAULT) ->
 def follow_on(awards: DataFrame, cfg: Config = DEFAULT,
               stop_words: list[str] | None = None) -> DataFrame:
     """The whole linkage stage from the typed award table to one label per predecessor."""
-    preds = predecessors(awards, cfg)
+    return labels_from(compared(awards, cfg, stop_words), awards, cfg)
+
+
+def compared(awards: DataFrame, cfg: Config = DEFAULT, stop_words: list[str] | None = None) -> DataFrame:
+    """Every candidate pair of the ended contracts with the cosine of its descriptions."""
     # the candidate pairs feed the documents, the cosine and the scores: write them once
-    cands = materialize(pairs(preds, awards, cfg))
-    weights = tfidf(pair_documents(cands, awards), cfg, stop_words)
-    scored = match_score(eligible(with_cosine(cands, weights), informative(awards, cfg), cfg))
-    return label_outcomes(preds, pick_follow_on(scored, cfg), cfg)
+    cands = materialize(pairs(predecessors(awards, cfg), awards, cfg))
+    return with_cosine(cands, tfidf(pair_documents(cands, awards), cfg, stop_words))
+
+
+def labels_from(cands: DataFrame, awards: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    """One label per predecessor from its compared candidate pairs."""
+    scored = match_score(eligible(cands, informative(awards, cfg), cfg))
+    return label_outcomes(predecessors(awards, cfg), pick_follow_on(scored, cfg), cfg)
 
 
 def follow_on_labels(spark: SparkSession, data_dir: str) -> DataFrame:

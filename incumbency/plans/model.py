@@ -304,14 +304,16 @@ class TrainingRun:
     model's scores and calibrated probabilities).
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, cfg: Config = DEFAULT):
-        self.spark, self.data_dir, self.cfg = spark, data_dir, cfg
+    def __init__(self, spark: SparkSession, data_dir: str, cfg: Config = DEFAULT,
+                 tables: tuple[DataFrame, DataFrame, DataFrame] | None = None):
+        """``tables``: stored awards, labels and features to use instead of those of ``data_dir``."""
+        self.spark, self.data_dir, self.cfg, self.tables = spark, data_dir, cfg, tables
         self._fitted = False
 
     # stages -------------------------------------------------------------------------
     def prepared(self):
         if not hasattr(self, "rows"):
-            awards, labels, feats = feature_rows(self.spark, self.data_dir, self.cfg)
+            awards, labels, feats = self.tables or feature_rows(self.spark, self.data_dir, self.cfg)
             self.awards, self.labels, self.feats = awards, labels, feats
             split = materialize(with_split(labelled(feats, labels, awards, self.cfg), self.cfg))
             self.split_rows = split
@@ -328,15 +330,23 @@ class TrainingRun:
                 "is_valid", F.col("split") == "valid"))
         return self
 
+    def fit_published(self):
+        """Only the model that is published: boosted trees and their calibrator."""
+        if not hasattr(self, "iso_boosted"):
+            rows = self.prepared().rows
+            self.boosted = fit_boosted(rows.filter(F.col("split").isin("train", "valid")), self.names_all, self.cfg)
+            valid = self.boosted.transform(rows.filter(F.col("split") == "valid"))
+            self.iso_boosted = fit_isotonic(positive_probability(valid, "score_boosted"), "score_boosted")
+        return self
+
     def fit(self):
         if self._fitted:
             return self
-        self.prepared()
+        self.fit_published()
         rows = self.rows
         train = rows.filter(F.col("split") == "train")
         tv = rows.filter(F.col("split").isin("train", "valid"))
         self.logistic = fit_logistic(train, self.names_all, self.cfg)
-        self.boosted = fit_boosted(tv, self.names_all, self.cfg)
         self.boosted_no_history = fit_boosted(tv, self.names_no_history, self.cfg)
         s = positive_probability(self.logistic.transform(rows).drop("x", "rawPrediction", "prediction"),
                                  "p_logistic").drop("probability")
@@ -347,7 +357,6 @@ class TrainingRun:
                                  "score_no_history").drop("probability")
         s = materialize(s.withColumn("score_rule", F.col("heuristic_score") / 100.0))
         valid = s.filter(F.col("split") == "valid")
-        self.iso_boosted = fit_isotonic(valid, "score_boosted")
         self.iso_no_history = fit_isotonic(valid, "score_no_history")
         self.iso_rule = fit_isotonic(valid, "score_rule")
         s = calibrate(s, self.iso_boosted, "score_boosted", "p_boosted")
@@ -361,7 +370,7 @@ class TrainingRun:
     def save(self, path: str) -> str:
         """Write the scoring bundle: boosted model, its calibrator, the level table, target
         rates and scaling statistics."""
-        self.fit()
+        self.fit_published()
         self.boosted.write().save(f"{path}/boosted")
         self.iso_boosted.write().save(f"{path}/isotonic")
         self.levels_df.write.parquet(f"{path}/levels")
