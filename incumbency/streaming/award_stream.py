@@ -1,7 +1,7 @@
 """Award versions as a file stream, merged into the stored award table per micro-batch.
 
 Files land in a folder in any order; the stream reads them with the fixed all-text schema,
-and every micro-batch is merged into the :class:`AwardStore`. Progress is checkpointed, so a
+and every micro-batch is merged into the stored award table. Progress is checkpointed, so a
 restarted stream resumes after the last finished batch; a batch that ran again after a
 crash merges to the same table, because merging keeps the newest version per key.
 """
@@ -10,19 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from incumbency.sources.award_store import AwardStore
+from incumbency.sources.award_store import current_awards, merge_awards
 from incumbency.sources.tables import AWARD_RAW_SCHEMA
 
 
 def award_stream(spark: SparkSession, landing_dir: str, store_path: str, progress_dir: str,
                  max_files_per_trigger: int = 1):
     """Start the stream; returns the running query."""
-    store = AwardStore(spark, store_path)
     src = (spark.readStream.schema(AWARD_RAW_SCHEMA)
            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        store.merge_raw(batch)
+        merge_awards(batch, store_path, f"stream-{batch_id}")
 
     return (src.writeStream.foreachBatch(merge).option("checkpointLocation", progress_dir)
             .trigger(availableNow=True).start())
@@ -35,4 +34,4 @@ def drain(spark: SparkSession, landing_dir: str, store_path: str, progress_dir:
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
-    return AwardStore(spark, store_path).current()
+    return current_awards(spark, store_path)

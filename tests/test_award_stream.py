@@ -6,7 +6,6 @@ import os
 from pyspark.sql import functions as F
 
 from incumbency.plans.awards import build_awards
-from incumbency.sources.award_store import AwardStore
 from incumbency.sources.tables import read_award_raw_dir
 from incumbency.streaming.award_stream import drain
 from tests.compare import assert_same_rows
@@ -16,6 +15,10 @@ def _rows(df):
     return df.select("award_key", "vendor_id", "obligated", "end_date", "last_modified")
 
 
+def _batches(spark, store):
+    return spark.read.parquet(store).select("batch").distinct().count()
+
+
 def test_stream_restart_and_late_file(spark, data_root, scratch_dir):
     raw = read_award_raw_dir(spark, os.path.join(data_root, "odd"))
     part = F.pmod(F.xxhash64(*[F.col(c) for c in raw.columns]), F.lit(3))
@@ -26,11 +29,11 @@ def test_stream_restart_and_late_file(spark, data_root, scratch_dir):
     src = os.path.join(landing, "*")
 
     drain(spark, src, store, progress)
-    first = len(AwardStore(spark, store).versions())
+    first = _batches(spark, store)
     drain(spark, src, store, progress)  # restart with nothing new
-    assert len(AwardStore(spark, store).versions()) == first
+    assert _batches(spark, store) == first
 
     raw.filter(part == 2).coalesce(1).write.parquet(os.path.join(landing, "c"))
     table = drain(spark, src, store, progress)
-    assert len(AwardStore(spark, store).versions()) == first + 1
+    assert _batches(spark, store) == first + 1
     assert_same_rows(_rows(table), _rows(build_awards(raw)).toPandas())
