@@ -136,13 +136,13 @@ def awards_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_awards(read_award_raw_dir(spark, data_dir))
 
 
-def stored_awards(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_awards(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     """The award table written once to the checkpoint folder and read back.
 
     Jobs that use the award table several times (the candidate join reads it on both
     sides, linkage reads it again for texts) type the raw versions once instead of once
-    per use, and plan against a short lineage."""
-    return materialize(awards_from_dir(spark, data_dir))
+    per use, and plan against a short lineage. ``columns`` names those to store, default all."""
+    return materialize(awards_from_dir(spark, data_dir).select(*(columns or ["*"])))
 
 
 # ---------------------------------------------------------------------------------- queries

@@ -126,7 +126,7 @@ def pairs(preds: DataFrame, awards: DataFrame, cfg: Config = DEFAULT, place: str
 def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later awards of the same office that could have replaced each ended contract, written as
     ``candidates-<id>`` to the checkpoint folder."""
-    awards = stored_awards(spark, data_dir)
+    awards = stored_awards(spark, data_dir, PAIR_FIELDS)
     return materialize(pairs(predecessors(awards), awards), "candidates")
 
 
@@ -142,6 +142,6 @@ def blocking_sizes(preds: DataFrame, cands: DataFrame) -> DataFrame:
 
 def blocking_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per office: predecessors, candidate pairs and matched predecessors (matching work)."""
-    awards = stored_awards(spark, data_dir)
+    awards = stored_awards(spark, data_dir, PAIR_FIELDS)
     preds = predecessors(awards)
     return blocking_sizes(preds, pairs(preds, awards))

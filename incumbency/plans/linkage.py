@@ -18,10 +18,14 @@ from pyspark.sql import functions as F
 from incumbency.config import DEFAULT, Config
 from incumbency.functions.text import n_specific, unigrams_and_bigrams, word_tokens
 from incumbency.plans.awards import awards_from_dir, stored_awards
-from incumbency.plans.candidates import pairs, predecessors
+from incumbency.plans.candidates import PAIR_FIELDS, pairs, predecessors
 from incumbency.session import materialize
 
 
+# What the comparison of two awards reads.
+TEXT_FIELDS = [*PAIR_FIELDS, "description"]
+
+
 def english_stop_words() -> list[str]:
     """Spark ML's built-in English stop-word list."""
     return list(StopWordsRemover.loadDefaultStopWords("english"))
@@ -78,7 +82,7 @@ def tfidf(docs: DataFrame, cfg: Config = DEFAULT, stop_words: list[str] | None =
 
 def description_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Term weights of the descriptions of all awards that appear in a candidate pair."""
-    awards = stored_awards(spark, data_dir)
+    awards = stored_awards(spark, data_dir, TEXT_FIELDS)
     cands = pairs(predecessors(awards), awards)
     return tfidf(pair_documents(cands, awards))
 
@@ -113,7 +117,7 @@ def with_cosine(cands: DataFrame, weights: DataFrame) -> DataFrame:
 
 def pair_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Description cosine of every candidate pair."""
-    awards = stored_awards(spark, data_dir)
+    awards = stored_awards(spark, data_dir, TEXT_FIELDS)
     cands = pairs(predecessors(awards), awards)
     return with_cosine(cands, tfidf(pair_documents(cands, awards))).select(
         "pred_key", "succ_key", "desc_cosine")
@@ -207,7 +211,7 @@ def labels_from(cands: DataFrame, awards: DataFrame, cfg: Config = DEFAULT) -> D
 
 def follow_on_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each predecessor's most plausible follow-on, labelled retained, changed or none."""
-    return follow_on(stored_awards(spark, data_dir))
+    return follow_on(stored_awards(spark, data_dir, TEXT_FIELDS))
 
 
 def summary(labels: DataFrame) -> DataFrame:
