@@ -21,6 +21,14 @@ def test_term_weights_and_cosines(spark):
     assert cosines == pytest.approx({1: math.sqrt(0.5), 2: math.sqrt(0.5), 3: 0, 4: 0, 5: 1})
 
 
+def test_a_text_is_split_into_words_once(spark):
+    docs = spark.range(2).selectExpr("id as doc_id", "concat('radar tower ', id) as description")
+    terms = linkage.document_terms(docs, ["the"])
+    assert sorted(r.term for r in terms.filter("doc_id = 0").collect()) == ["radar", "radar tower", "tower"]
+    plan = terms._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
+
+
 def test_words_of_a_text_weigh_by_the_logarithm_of_their_number(spark):
     docs = spark.createDataFrame([("a", "radar radar tower"), ("b", "radar"), ("c", "tower"), ("d", "x"), ("e", "x")],
                                  "doc_id string, description string")
