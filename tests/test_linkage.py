@@ -1,10 +1,12 @@
 """Description weights, cosines and follow-on labels worked out by hand on made-up rows."""
 
 import math
+import os
 
 import pytest
 
 from incumbency.plans import linkage
+from incumbency.plans.awards import stored_awards
 
 
 def test_term_weights_and_cosines(spark):
@@ -29,6 +31,12 @@ def test_a_text_is_split_into_words_once(spark):
     assert plan.count("regexp_extract_all") == 1
 
 
+def test_descriptions_are_compared_inside_the_candidate_join(spark, data_root):
+    awards = stored_awards(spark, os.path.join(data_root, "sf0.001"))
+    plan = linkage.compared(awards)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 2  # by class and by industry: no pair is shuffled to meet its texts
+
+
 def test_words_of_a_text_weigh_by_the_logarithm_of_their_number(spark):
     docs = spark.createDataFrame([("a", "radar radar tower"), ("b", "radar"), ("c", "tower"), ("d", "x"), ("e", "x")],
                                  "doc_id string, description string")
