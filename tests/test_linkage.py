@@ -2,10 +2,12 @@
 
 import math
 import os
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from incumbency.plans import linkage
+from incumbency.plans import candidates, linkage
 from incumbency.plans.awards import stored_awards
 
 
@@ -75,3 +77,26 @@ def test_eligible_pairs(spark):
     known = spark.createDataFrame([(k, k != "vague") for k in ("ok", "far", "place", "goods", "vague", "s")],
                                   "award_key string, informative boolean")
     assert {(r.pred_key, r.succ_key) for r in linkage.eligible(pairs, known).collect()} == {("ok", "s"), ("goods", "s")}
+
+
+def test_documents_that_reach_a_cosine_are_never_passed_over(spark):
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(400)]
+    rows = [(f"d{i}", " ".join(rng.choices(words[:rng.choice([12, 400])], k=rng.randrange(1, 200 if i < 9 else 9))))
+            for i in range(150)]
+    docs = linkage.packed(linkage.tfidf(spark.createDataFrame(rows, "doc_id string, description string"))).select(
+        linkage.document().alias("a")).localCheckpoint()
+    both = docs.crossJoin(docs.withColumnRenamed("a", "b")).select(
+        F.coalesce(linkage.dot_product("a", "b"), F.lit(0.0)).alias("cosine"), linkage.can_reach("a", "b", 0.3).alias("reach"))
+    n = {(r.near, r.reach): r["count"] for r in both.groupBy((F.col("cosine") >= 0.3).alias("near"), "reach").count().collect()}
+    assert n[True, True] > 100 and (True, False) not in n and n[False, False] > n[False, True]
+
+
+def test_paired_awards_are_found_without_listing_pairs(spark, data_root):
+    awards = stored_awards(spark, os.path.join(data_root, "sf0.001"))
+    preds = candidates.predecessors(awards)
+    found = candidates.paired_awards(preds, awards)
+    listed = candidates.pairs(preds, awards).selectExpr("explode(array(pred_key, succ_key)) as award_key").distinct()
+    assert 0 < found.count() == listed.count() == found.join(listed, "award_key").count()
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftSemi") == plan.count("Join ") == 4
