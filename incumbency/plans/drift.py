@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from incumbency.plans.evaluation import score_counts
 from incumbency.plans.features import (
     CONTRACT_FEATURES,
+    HISTORY_FIELDS,
     INCUMBENT,
     KEY,
     MARKET,
@@ -17,6 +18,10 @@ from incumbency.plans.features import (
     stored_context,
     watch_probe_rows,
 )
+from incumbency.session import materialize
+
+# What contract features read of an award besides its history.
+CONTRACT_FIELDS = ["potential_value", "n_actions", "set_aside", "pricing"]
 
 # how long a contract has run differs between ended and live ones by construction
 LEFT_OUT = "elapsed_years"
@@ -57,11 +62,12 @@ def drift(rows: DataFrame, numbers: list[str], texts: list[str]) -> DataFrame:
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the contract and history features of live watched contracts differ from those of the
     ended contracts: scores of features that moved far are guesses."""
-    awards, probes = stored_context(spark, data_dir)
+    awards, probes = stored_context(spark, data_dir, columns=[*HISTORY_FIELDS, *CONTRACT_FIELDS])
     live = watch_probe_rows(awards).select(*KEY, F.lit(True).alias("live"))
     rows = contract_columns(probes).select(*KEY, *CONTRACT_FEATURES).join(
         history_columns(probes, awards).select(*KEY, *INCUMBENT, *OFFICE, *MARKET), KEY)
     kinds = dict(rows.dtypes)
     names = [c for c in rows.columns if c not in (*KEY, LEFT_OUT)]
-    rows = rows.join(live, KEY, "left").withColumn("live", F.coalesce("live", F.lit(False)))
+    # stored, since the comparison reads the rows several times
+    rows = materialize(rows.join(live, KEY, "left").withColumn("live", F.coalesce("live", F.lit(False))))
     return drift(rows, [c for c in names if kinds[c] != "string"], [c for c in names if kinds[c] == "string"])

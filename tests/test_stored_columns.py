@@ -1,9 +1,10 @@
-"""What contract histories store on the way, over two made-up contracts, one ended and one live."""
+"""What history and drift store on the way, over two made-up contracts, one ended and one live."""
 
 import os
 
 import pytest
 
+from incumbency.plans.drift import feature_drift
 from incumbency.plans.features import incumbent_history
 from incumbency.session import checkpoint_dir
 from incumbency.sources.tables import AWARD_RAW_SCHEMA
@@ -36,3 +37,11 @@ def test_history_stores_no_texts(spark, tables):
     rows, stored = stored_by(spark, incumbent_history, tables)
     assert {r.award_key: r.inc_awards_3y for r in rows} == {"CONT_AWD_ended": 1, "CONT_AWD_live": 0}
     assert stored and not any({"description", "permalink", "recipient_name"} & columns for columns in stored)
+
+
+def test_drift_computes_the_features_once(spark, tables):
+    rows, stored = stored_by(spark, feature_drift, tables)
+    shift = {r.feature: r["shift"] for r in rows}
+    assert (shift["inc_awards_3y"], shift["naics2"]) == (1, 0)
+    assert sum({"live", "inc_awards_3y", "naics2"} <= columns for columns in stored) == 1
+    assert not any("description" in columns for columns in stored)
