@@ -1,12 +1,15 @@
 """Description weights, cosines and follow-on labels worked out by hand on made-up rows."""
 
+import datetime as dt
 import math
 import os
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from incumbency.config import DEFAULT
 from incumbency.plans import candidates, linkage
 from incumbency.plans.awards import stored_awards
 
@@ -100,3 +103,25 @@ def test_paired_awards_are_found_without_listing_pairs(spark, data_root):
     assert 0 < found.count() == listed.count() == found.join(listed, "award_key").count()
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join LeftSemi") == plan.count("Join ") == 4
+
+
+def test_terms_are_counted_where_their_text_is(spark):
+    rows = [("a", "radar repair radar"), ("b", "radar tower"), ("c", "tower paint")]
+    docs = spark.createDataFrame(rows, "doc_id string, description string")
+    plan = linkage.tfidf(docs)._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+    assert dealt and not any("doc_id" in keys and "term" in keys for keys in dealt)
+
+
+def test_awards_out_of_reach_of_all_ended_contracts_stay_out_of_the_join(spark):
+    day = dt.date.fromisoformat
+    base = dict.fromkeys(candidates.PAIR_FIELDS) | dict(
+        office_code="O1", psc="R425", naics="541511", start_date=day("2016-01-01"), end_date=day("2020-01-01"), obligated=6e6)
+    changes = [dict(award_key="ended", base_date=day("2016-01-01")), dict(award_key="next", base_date=day("2020-02-01"), obligated=6e5),
+               dict(award_key="small", base_date=day("2020-02-01"), obligated=5e5), dict(award_key="late", base_date=day("2021-01-01"), obligated=7e5)]
+    kinds = {"potential_value": "double", "obligated": "double"} | {c: "date" for c in ("base_date", "start_date", "end_date")}
+    awards = spark.createDataFrame([tuple((base | c)[f] for f in candidates.PAIR_FIELDS) for c in changes],
+                                   ", ".join(f"{f} {kinds.get(f, 'string')}" for f in candidates.PAIR_FIELDS))
+    _, joined, _, _ = candidates._blocked(candidates.predecessors(awards), awards, candidates.PAIR_FIELDS, DEFAULT, "office_code")
+    assert [r.s_award_key for r in joined.collect()] == ["next"]
+    assert [r.succ_key for r in candidates.pairs(candidates.predecessors(awards), awards).collect()] == ["next"]
