@@ -1,4 +1,4 @@
-"""What history and drift store on the way, over two made-up contracts, one ended and one live."""
+"""What history, drift and training store on the way, over two made-up contracts, one ended and one live."""
 
 import os
 
@@ -6,6 +6,7 @@ import pytest
 
 from incumbency.plans.drift import feature_drift
 from incumbency.plans.features import incumbent_history
+from incumbency.plans.model import level_lumping
 from incumbency.session import checkpoint_dir
 from incumbency.sources.tables import AWARD_RAW_SCHEMA
 
@@ -45,3 +46,11 @@ def test_drift_computes_the_features_once(spark, tables):
     assert (shift["inc_awards_3y"], shift["naics2"]) == (1, 0)
     assert sum({"live", "inc_awards_3y", "naics2"} <= columns for columns in stored) == 1
     assert not any("description" in columns for columns in stored)
+
+
+def test_training_stores_only_what_features_and_labels_read(spark, tables):
+    columns = "caseNumber agency solicitationNumber contractNumber decisionDate filingDate outcome protester gaoUrl".split()
+    spark.createDataFrame([], ", ".join(f"{c} string" for c in columns)).write.parquet(os.path.join(tables, "protest_cases.parquet"))
+    rows, stored = stored_by(spark, level_lumping, tables)
+    assert rows == [] and any("description" in columns for columns in stored)  # no contract has a follow-on
+    assert not any({"permalink", "recipient_name", "office", "psc_description"} & columns for columns in stored)
